@@ -9,10 +9,15 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "ledgerflow", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create or reuse a session with adaptive execution, UTC time and the UI off."""
+                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
+    """Create or reuse a session with adaptive execution, UTC time and the UI off.
+
+    Extra settings are passed as keyword arguments with dots replaced by underscores,
+    e.g. ``spark_driver_memory="8g"``.
+    """
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -22,6 +27,8 @@ def build_session(app_name: str = "ledgerflow", master: str | None = None,
         builder = builder.master(master)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for name, value in conf.items():
+        builder = builder.config(name.replace("_", "."), value)
     return builder.getOrCreate()
 
 
