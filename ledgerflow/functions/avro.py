@@ -116,12 +116,19 @@ _VARINT_HEX = r"^((?:[89A-F][0-9A-F]){0,4}[0-7][0-9A-F])"
 def _varint_value(varint_hex: Column) -> Column:
     """BIGINT value of a complete varint given as hex; null for an empty string.
 
-    The bytes are written out as bits, each byte's continuation bit is dropped, and the
+    One- and two-byte varints (string lengths below 8192 bytes) are converted directly.
+    Longer ones are written out as bits, each byte's continuation bit is dropped, and the
     7-bit groups are put most significant first before one base-2 conversion.
     """
-    bits = F.lpad(F.conv(varint_hex, 16, 2), F.length(varint_hex) * 4, "0")
+    size = F.length(varint_hex)
+    low = F.conv(F.substring(varint_hex, 1, 2), 16, 10).cast("long")
+    high = F.conv(F.substring(varint_hex, 3, 2), 16, 10).cast("long")
+    bits = F.lpad(F.conv(varint_hex, 16, 2), size * 4, "0")
     groups = F.split(F.regexp_replace(bits, "[01]([01]{7})", "$1,"), ",")
-    return F.conv(F.array_join(F.reverse(groups), ""), 2, 10).cast("long")
+    general = F.conv(F.array_join(F.reverse(groups), ""), 2, 10).cast("long")
+    return (F.when(size == 2, low)
+            .when(size == 4, (low - 128) + F.shiftleft(high, 7))
+            .when(size > 4, general))
 
 
 def _zigzag_length(v: Column) -> Column:
@@ -168,8 +175,7 @@ def decode_value(df: DataFrame, value_col: str = "value", prefix: str = "_av") -
                                                                    F.lit(False)),
                                f"{p}_kt": key_text, f"{p}_pt": pos_text})
     valid = c("valid")
-    # The double's hex is little-endian: reverse the digits, then swap each pair back.
-    big_endian = F.regexp_replace(F.reverse(c("d")), "(.)(.)", "$2$1")
+    big_endian = _swap_hex_bytes(c("d"))
     step6 = step5.withColumn(f"{p}_bits", F.when(valid, F.conv(big_endian, 16, -10).cast("long")))
     bits = c("bits")
     step7 = step6.withColumns({f"{p}_exp": F.shiftright(bits, 52).bitwiseAND(0x7FF),

@@ -152,3 +152,25 @@ def live_heartbeat_totals(spark: SparkSession, folder: str, idle_intervals: int
         query.stop()
     return ReportStore(spark, f"{work}/report").read()
 
+
+
+def end_to_end_file_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Export lines through publish, topic and a checkpointed consumer to final totals.
+
+    Good lines are published (bad ones quarantined), the topic is consumed as a stream into
+    a landed table, and the landed transactions are summed per distributor, so a lost or
+    doubled line shows up as a wrong total or count.
+    """
+    from ledgerflow.operators.totals import final_totals
+    from ledgerflow.plans.lines import publish_transactions
+
+    work = new_work_dir(spark, "end_to_end_file_totals")
+    topic = Topic(TRANSACTION_TOPIC, f"{work}/topics")
+    publish_transactions(read_table(spark, folder, "txn_lines"), topic, quarantine_path=f"{work}/quarantine")
+    messages = subscribe(spark, topic, max_files_per_trigger=4)
+    rows = decode_messages(messages.select("key", "value", "partition", "offset", "timestamp"))
+    query = (rows.select(KEY, AMOUNT).writeStream.format("parquet").option("path", f"{work}/landed")
+             .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    landed = spark.read.schema(f"{KEY} string, {AMOUNT} double").parquet(f"{work}/landed")
+    return final_totals(landed)

@@ -8,12 +8,15 @@ consumed, as a broker consumer records offsets.
 
 In a folder topic, ``partition`` is the writing task and ``offset`` its row position, so a
 message is identified by (partition, offset) within one append. Spark's file commit keeps
-only one attempt of each task, so a retried task never duplicates messages. Kafka's sink is
-at-least-once instead: a retried task can send a message twice.
+only one attempt of each task, so a retried task never duplicates messages. A publish with a
+``segment`` name is exactly-once across job retries too: it is written to a hidden staging
+folder and renamed to ``segment=<name>`` in one step, and skipped if that segment exists.
+Kafka's sink is at-least-once instead: a retried task can send a message twice.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.schema import TOPIC_RECORD
+from ledgerflow.streaming.store import path_exists, rename
 
 HEADERS = T.ArrayType(T.StructType([T.StructField("key", T.StringType()),
                                     T.StructField("value", T.BinaryType())]))
@@ -46,8 +50,12 @@ class Topic:
         return f"{self.folder.rstrip('/')}/topic={self.name}"
 
 
-def publish(messages: DataFrame, topic: Topic) -> None:
-    """Append ``key, value`` (and ``headers`` if present) messages to the topic."""
+def publish(messages: DataFrame, topic: Topic, segment: str | None = None) -> None:
+    """Append ``key, value`` (and ``headers`` if present) messages to the topic.
+
+    With ``segment`` (folder topics only) the messages are published as one named segment,
+    at most once: a segment that already exists is not written again.
+    """
     cols = ["key", "value"] + (["headers"] if "headers" in messages.columns else [])
     if topic.folder is None:
         (messages.select(*cols).write.format("kafka")
@@ -61,7 +69,17 @@ def publish(messages: DataFrame, topic: Topic) -> None:
         F.lit(1).alias("timestamp_type"))
     if "headers" not in cols:
         stamped = stamped.withColumn("headers", F.lit(None).cast(HEADERS))
-    stamped.select(*FOLDER_RECORD.fieldNames()).write.mode("append").parquet(topic.path)
+    out = stamped.select(*FOLDER_RECORD.fieldNames())
+    if segment is None:
+        out.write.mode("append").parquet(topic.path)
+        return
+    spark = messages.sparkSession
+    final = f"{topic.path}/segment={segment}"
+    if path_exists(spark, final):
+        return
+    staging = f"{topic.path}/_staging-{segment}-{uuid.uuid4().hex[:8]}"
+    out.write.parquet(staging)
+    rename(spark, staging, final)
 
 
 def replay_records(records: DataFrame, folder: str, segments: int = 1) -> None:
@@ -81,7 +99,8 @@ def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
     if topic.folder is None:
         return (spark.read.format("kafka").options(**{**KAFKA_CONSUMER_DEFAULTS, **topic.options})
                 .option("subscribe", topic.name).option("startingOffsets", "earliest").load())
-    return spark.read.schema(FOLDER_RECORD).parquet(topic.path).withColumn("topic", F.lit(topic.name))
+    return (spark.read.schema(FOLDER_RECORD).option("recursiveFileLookup", "true").parquet(topic.path)
+            .withColumn("topic", F.lit(topic.name)))
 
 
 def subscribe(spark: SparkSession, topic: Topic, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -93,7 +112,7 @@ def subscribe(spark: SparkSession, topic: Topic, max_files_per_trigger: int | No
     if topic.folder is None:
         return (spark.readStream.format("kafka").options(**{**KAFKA_CONSUMER_DEFAULTS, **topic.options})
                 .option("subscribe", topic.name).load())
-    reader = spark.readStream.schema(FOLDER_RECORD)
+    reader = spark.readStream.schema(FOLDER_RECORD).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(topic.path).withColumn("topic", F.lit(topic.name))

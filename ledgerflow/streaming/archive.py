@@ -60,7 +60,9 @@ def start_time_batched_report(
         if span.lo is None:
             store.save_bounds(epoch, lo, hi)
             return
-        first = store.block_start(span.lo)
+        # Batches after the report's last one are new (idle ones included), so the rewrite
+        # starts no later than the batch after it.
+        first = store.block_start(span.lo if hi is None else min(span.lo, hi + 1))
         last = span.hi if hi is None else max(hi, span.hi)
         blocks = [f"{sums_root}/block={k}" for k in range(store.block_of(first), store.block_of(last) + 1)
                   if path_exists(spark, f"{sums_root}/block={k}")]

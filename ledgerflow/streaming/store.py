@@ -19,6 +19,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder in one file-system step; fails if the target appeared meanwhile."""
+    fs, src = _fs(spark, source)
+    _, dst = _fs(spark, target)
+    if not fs.rename(src, dst):
+        raise RuntimeError(f"could not rename {source} to {target}")
+
+
 def has_children(spark: SparkSession, path: str, prefix: str = "") -> bool:
     """Whether folder ``path`` holds an entry whose name starts with ``prefix``."""
     fs, p = _fs(spark, path)

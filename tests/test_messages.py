@@ -104,3 +104,14 @@ def test_encode_messages_round_trip(spark):
     df = spark.createDataFrame(rows, "epoch_s long, distributor_id string, pos_id string, value double")
     back = decode_messages(encode_messages(df)).collect()
     assert [(r.epoch_s, r.distributor_id, r.pos_id, r.value) for r in back] == rows
+
+
+def test_long_strings_use_multi_byte_lengths(spark):
+    rows = [("x" * 10_000, "é" * 5_000, 1.25), ("d" * 70, "p" * 8_191, -0.0)]
+    df = spark.createDataFrame(rows, "distributor_id string, pos_id string, value double")
+    enc = df.select("distributor_id", "pos_id", F.col("value").alias("v"),
+                    encode_value(F.col("distributor_id"), F.col("pos_id"), F.col("value")).alias("value"))
+    for r in decode_value(enc).collect():
+        assert bytes(r.value) == _avro(r.distributor_id, r.pos_id, r.v)
+        assert (r.distributor_id, r.pos_id, r.decode_error) == (r["distributor_id"], r["pos_id"], None)
+        assert struct.pack("<d", r.amount) == struct.pack("<d", r.v)

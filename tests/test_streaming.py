@@ -98,3 +98,21 @@ def test_time_batched_stream_any_order(spark):
     table = running_totals(batch_sums(df.withColumn("batch_id", F.floor(F.unix_seconds("received_at") / 600).cast("long"))))
     want = sorted((r.batch_id, r.distributor_id, round(r.total, 6), round(r.delta_pct, 6)) for r in table.collect())
     assert got == want
+
+
+def test_time_batched_stream_with_idle_gap_across_blocks(spark):
+    work = new_work_dir(spark, "archive-gap-test")
+    # Two bursts far apart, one file each: the second starts several blocks after the first.
+    rows = [(1700000000 + s, "k", "p", 1.0) for s in (0, 60, 7200)] + [(1700000000 + 86400 + s, "k", "p", 2.0)
+                                                                        for s in (0, 30)]
+    df = (spark.createDataFrame(rows, "s long, distributor_id string, pos_id string, value double")
+          .select(F.timestamp_seconds("s").alias("received_at"), F.timestamp_seconds("s").alias("sent_at"),
+                  "distributor_id", "pos_id", "value"))
+    df.repartitionByRange(2, "received_at").write.parquet(f"{work}/input")
+    stream = spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(f"{work}/input")
+    q = start_time_batched_report(spark, stream, "received_at", 600, f"{work}/report", f"{work}/sums",
+                                  f"{work}/checkpoint", block_size=8)
+    q.awaitTermination()
+    got = sorted(tuple(r) for r in ReportStore(spark, f"{work}/report").read().collect())
+    table = running_totals(batch_sums(df.withColumn("batch_id", F.floor(F.unix_seconds("received_at") / 600).cast("long"))))
+    assert got == sorted(tuple(r) for r in table.collect())
