@@ -136,24 +136,47 @@ def stream_archive_running_totals(spark: SparkSession, folder: str, width_s: int
     return ReportStore(spark, f"{work}/report").read()
 
 
+def stop_between_triggers(query, wait_s: float = 30.0) -> None:
+    """Stop a query once no trigger is running, so no micro-batch is cut short."""
+    deadline = time.time() + wait_s
+    while query.isActive and query.status.get("isTriggerActive") and time.time() < deadline:
+        time.sleep(0.05)
+    query.stop()
+
+
+def _idle_triggers(query, topic_path: str) -> int:
+    """Triggers so far in which the topic source read nothing, after it had read something."""
+    seen_input, idle = False, 0
+    for progress in query.recentProgress:
+        rows = sum(src.get("numInputRows", 0) for src in progress.get("sources", [])
+                   if topic_path in src.get("description", ""))
+        if rows > 0:
+            seen_input, idle = True, 0
+        elif seen_input:
+            idle += 1
+    return idle
+
+
 def live_heartbeat_totals(spark: SparkSession, folder: str, idle_intervals: int = 3,
-                          interval_s: int = 3) -> DataFrame:
+                          interval_s: int = 3, max_wait_s: int = 300) -> DataFrame:
     """Live consumer that keeps writing the dense report every interval while the topic is
-    idle. Runs until the recorded topic is consumed and ``idle_intervals`` more intervals
-    have passed, then stops and returns the report."""
+    idle. Runs until the recorded topic is consumed and ``idle_intervals`` triggers have
+    found it idle (or ``max_wait_s`` passed), then stops and returns the report."""
     work = new_work_dir(spark, "live_heartbeat_totals")
     topic = _topic_folder(spark, folder, work, segments=2)
     query = start_totals_stream(spark, subscribe(spark, topic), f"{work}/report", f"{work}/checkpoint",
                                 interval=f"{interval_s} seconds", heartbeat=True)
+    deadline = time.time() + max_wait_s
     try:
-        query.processAllAvailable()
-        time.sleep(interval_s * (idle_intervals + 1))
+        while time.time() < deadline and query.isActive and _idle_triggers(query, topic.name) < idle_intervals:
+            time.sleep(interval_s / 2)
+        if query.exception() is not None:
+            raise query.exception()
     finally:
-        query.stop()
+        stop_between_triggers(query)
     return ReportStore(spark, f"{work}/report").read()
 
 
-
 def end_to_end_file_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Export lines through publish, topic and a checkpointed consumer to final totals.
 

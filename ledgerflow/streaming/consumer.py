@@ -36,14 +36,16 @@ from ledgerflow.streaming.store import ReportStore, has_children
 _MESSAGE_COLUMNS = ("key", "value", "partition", "offset", "timestamp")
 
 
-def with_heartbeat(spark: SparkSession, messages: DataFrame, rows_per_second: int = 1) -> DataFrame:
-    """Union a message stream with a rate stream whose rows carry ``_tick = true``."""
-    marked = messages.select(*_MESSAGE_COLUMNS, F.lit(False).alias("_tick"))
+def with_heartbeat(spark: SparkSession, decoded: DataFrame, rows_per_second: int = 1) -> DataFrame:
+    """Union decoded transactions with a rate stream of ``_tick = true`` rows.
+
+    The ticks are shaped like decoded rows, so the decoding stays on the message branch
+    only and is never planned over the rate source's constant columns.
+    """
     ticks = (spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
-             .select(F.lit(None).cast("binary").alias("key"), F.lit(None).cast("binary").alias("value"),
-                     F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"),
-                     F.col("timestamp"), F.lit(True).alias("_tick")))
-    return marked.unionByName(ticks)
+             .select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in decoded.schema.fields],
+                     F.lit(True).alias("_tick")))
+    return decoded.withColumn("_tick", F.lit(False)).unionByName(ticks)
 
 
 def check_checkpoint(spark: SparkSession, store: ReportStore, checkpoint: str) -> None:
@@ -72,10 +74,13 @@ def start_totals_stream(
     """
     store = ReportStore(spark, report_dir)
     check_checkpoint(spark, store, checkpoint_dir)
-    source = with_heartbeat(spark, messages) if heartbeat else messages.select(*_MESSAGE_COLUMNS, F.lit(False).alias("_tick"))
-    decoded = decode_messages(source.where(~F.col("_tick")).drop("_tick"))
+    decoded = decode_messages(messages.select(*_MESSAGE_COLUMNS))
+    if heartbeat:
+        decoded = with_heartbeat(spark, decoded)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if heartbeat:
+            batch = batch.where(~F.col("_tick")).drop("_tick")
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if log_dir is not None:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerflow.schema import BATCH, REPORT
 
@@ -19,6 +21,33 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file atomically: a hidden temporary file, then a rename."""
+    fs, target = _fs(spark, path)
+    tmp = spark._jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_tmp-{uuid.uuid4().hex}")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if fs.exists(target):
+        fs.delete(target, False)
+    if not fs.rename(tmp, target):
+        raise RuntimeError(f"could not write {path}")
+
+
+def read_small_file(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if it does not exist."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a folder in one file-system step; fails if the target appeared meanwhile."""
     fs, src = _fs(spark, source)
@@ -35,10 +64,6 @@ def has_children(spark: SparkSession, path: str, prefix: str = "") -> bool:
     return any(s.getPath().getName().startswith(prefix) for s in fs.listStatus(p))
 
 
-BOUNDS = T.StructType([T.StructField("first_batch", T.LongType()),
-                       T.StructField("last_batch", T.LongType())])
-
-
 class ReportStore:
     """A report kept in folders of ``block_size`` consecutive batches,
     ``<root>/block=K`` with ``K = batch_id div block_size``, plus per-epoch bounds.
@@ -54,6 +79,8 @@ class ReportStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.block_size = block_size
+        # Bounds written by this process, so the next micro-batch need not read them back.
+        self._last_bounds: tuple[int, tuple[int | None, int | None]] | None = None
 
     def block_of(self, batch: int) -> int:
         return batch // self.block_size
@@ -62,19 +89,22 @@ class ReportStore:
         return self.block_of(batch) * self.block_size
 
     def _bounds_path(self, epoch: int) -> str:
-        return f"{self.root}/_bounds/epoch={epoch}"
+        return f"{self.root}/_bounds/epoch={epoch}.json"
 
     def bounds(self, epoch: int) -> tuple[int | None, int | None]:
         """(first, last) batch after micro-batch ``epoch``; fails if that epoch left none."""
-        path = self._bounds_path(epoch)
-        if not path_exists(self.spark, f"{path}/_SUCCESS"):
+        if self._last_bounds is not None and self._last_bounds[0] == epoch:
+            return self._last_bounds[1]
+        text = read_small_file(self.spark, self._bounds_path(epoch))
+        if text is None:
             raise RuntimeError(f"report state of micro-batch {epoch} is missing under {self.root}")
-        row = self.spark.read.schema(BOUNDS).parquet(path).first()
-        return (row.first_batch, row.last_batch) if row else (None, None)
+        value = json.loads(text)
+        return value["first_batch"], value["last_batch"]
 
     def save_bounds(self, epoch: int, first: int | None, last: int | None) -> None:
-        (self.spark.createDataFrame([(first, last)], BOUNDS).coalesce(1)
-         .write.mode("overwrite").parquet(self._bounds_path(epoch)))
+        write_small_file(self.spark, self._bounds_path(epoch),
+                         json.dumps({"first_batch": first, "last_batch": last}))
+        self._last_bounds = (epoch, (first, last))
 
     def snapshot(self, batch: int) -> DataFrame:
         """The committed snapshot of one batch; fails if its block is missing."""
