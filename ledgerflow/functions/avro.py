@@ -149,7 +149,9 @@ def decode_value(df: DataFrame, value_col: str = "value", prefix: str = "_av") -
     even when the optimizer inlines them into a pushed-down filter.
     """
     p = prefix
-    c = lambda name: F.col(f"{p}_{name}")
+
+    def c(name: str) -> Column:
+        return F.col(f"{p}_{name}")
 
     def read_string(rest: Column):
         varint = F.regexp_extract(rest, _VARINT_HEX, 1)

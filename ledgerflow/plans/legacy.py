@@ -42,7 +42,7 @@ def legacy_report_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return lost_snapshots(number_snapshots(_parsed(spark, folder)))
 
 
-# Reference SQL (DuckDB).
+# Checking SQL (DuckDB).
 PARSE_LEGACY_REPORTS_SQL = """
 WITH p AS (
   SELECT file_path, line_no, string_split(line, ',') AS f FROM report_lines),

@@ -101,7 +101,7 @@ def encode_transaction_messages(spark: SparkSession, folder: str) -> DataFrame:
     return encode_messages(archive.withColumn("epoch_s", F.unix_seconds("sent_at")))
 
 
-# ---- Reference SQL (DuckDB), over the tables registered as views ---------------------
+# ---- Checking SQL (DuckDB), over the tables registered as views ---------------------
 
 def _varint_sql(vh: str) -> str:
     """DuckDB expression: value of a 1 to 3 byte varint given as hex."""

@@ -9,9 +9,6 @@ BATCH = "batch_id"
 
 TRANSACTION_TOPIC = "pos-transactions"
 
-# Field names of the Avro record carried in every message value, in wire order.
-AVRO_FIELDS = ("DISTRIBUTOR_ID", "POS_ID", "VALUE")
-
 # A message as read from a broker, and the layout of a folder that stands in for a topic.
 TOPIC_RECORD = T.StructType([
     T.StructField("key", T.BinaryType()),

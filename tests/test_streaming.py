@@ -116,3 +116,31 @@ def test_time_batched_stream_with_idle_gap_across_blocks(spark):
     got = sorted(tuple(r) for r in ReportStore(spark, f"{work}/report").read().collect())
     table = running_totals(batch_sums(df.withColumn("batch_id", F.floor(F.unix_seconds("received_at") / 600).cast("long"))))
     assert got == sorted(tuple(r) for r in table.collect())
+
+
+def test_file_ingest_publishes_each_file_once(spark, tmp_path):
+    from ledgerflow.streaming.producer import start_file_ingest
+
+    work = new_work_dir(spark, "file-ingest-test")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # Made-up export files; the second holds a bad line.
+    (landing / "a.csv").write_text("d1,p1,1.5\nd2,p2,2\n")
+    (landing / "b.csv").write_text("d1,p1,3\nd1,p1\n")
+    topic = Topic("pos-transactions", f"{work}/topics")
+
+    def run():
+        files = spark.readStream.schema("value string").option("maxFilesPerTrigger", 1).text(str(landing))
+        start_file_ingest(spark, files, topic, f"{work}/quarantine", f"{work}/checkpoint",
+                          available_now=True).awaitTermination()
+
+    run()
+    assert read_topic(spark, topic).count() == 3
+    run()
+    assert read_topic(spark, topic).count() == 3
+    (landing / "c.csv").write_text("d3,p3,4\n")
+    run()
+    published = read_topic(spark, topic)
+    assert published.count() == 4
+    quarantined = spark.read.parquet(f"{work}/quarantine").collect()
+    assert [(r.line_no, r.reason) for r in quarantined] == [(2, "missing_field")]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.report import format_report
 from ledgerflow.operators.totals import batch_sums, carry_forward, latest_totals, running_totals
 
-# State edge cases: new keys, a batch sum, an idle key, an empty batch (2), half-up
+# Made-up state edge cases: new keys, a batch sum, an idle key, an empty batch (2), half-up
 # rounding, a later key, a zero total, a negative total and a refund.
 EDGE_ROWS = [(0, "a", 5.0), (0, "b", 31.0), (1, "a", 1.0), (1, "a", 3.0), (3, "b", 1.0), (3, "c", 2.5),
              (4, "a", -9.0), (5, "a", -2.0), (5, "c", -0.5)]
