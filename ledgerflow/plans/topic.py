@@ -57,6 +57,19 @@ def decode_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
             .select("topic", "partition", "offset", "epoch_s", KEY, POS, AMOUNT, "error"))
 
 
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages per topic and decode outcome, so a poisoned topic or partition stands out.
+
+    ``error`` is null for messages that decode; ``partitions`` counts the partitions the
+    outcome occurs in, with the first and last offset seen overall.
+    """
+    records = topic_records(spark, folder, topic=None).select("key", "value", "topic", "partition", "offset")
+    decoded = decode_messages(records, strict=False)
+    return decoded.groupBy("topic", "error").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_distinct("partition").alias("partitions"),
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"))
+
+
 def topic_batch_sums(spark: SparkSession, folder: str, width_s: int = BATCH_SECONDS) -> DataFrame:
     """Sum and count of each distributor's amounts per arrival batch of the transaction topic."""
     return batch_sums(_batched(spark, folder, width_s))
@@ -105,7 +118,7 @@ def encode_transaction_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def _varint_sql(vh: str) -> str:
     """DuckDB expression: value of a 1 to 3 byte varint given as hex."""
-    b = [f"(CASE WHEN length({vh}) >= {2 * i + 2} THEN ('0x' || substr({vh}, {2 * i + 1}, 2))::INTEGER ELSE 0 END)"
+    b = [f"(CASE WHEN length({vh}) >= {2 * i + 2} THEN TRY_CAST('0x' || substr({vh}, {2 * i + 1}, 2) AS INTEGER) ELSE 0 END)"
          for i in range(3)]
     return f"(({b[0]} & 127) + (({b[1]} & 127) << 7) + (({b[2]} & 127) << 14))"
 
@@ -206,3 +219,25 @@ SELECT "partition", "offset",
                ELSE CAST(TRY_CAST(CAST(value AS VARCHAR) AS DECIMAL(38, 6)) AS VARCHAR) END
        || ' ' AS line
 FROM ({TOPIC_TRANSACTIONS_SQL})"""
+
+# Decode outcome of every message of every topic, with a fault-tolerant SQL decoder.
+_OUTCOMES_SQL = f"""
+WITH r AS (SELECT topic, "partition", "offset", value, hex(value) AS h FROM topic_records),
+s1 AS (SELECT *, regexp_extract(h, {_VARINT_RE_SQL}, 1) AS vh1 FROM r),
+s2 AS (SELECT *, {_varint_sql('vh1')} AS v1, substr(h, length(vh1) + 1) AS body1 FROM s1),
+s3 AS (SELECT *, vh1 <> '' AND v1 % 2 = 0 AND length(body1) >= v1 AS ok1 FROM s2),
+s4 AS (SELECT *, CASE WHEN ok1 THEN substr(body1, 1, v1) END AS kh,
+              CASE WHEN ok1 THEN substr(body1, v1 + 1) END AS rest1 FROM s3),
+s5 AS (SELECT *, regexp_extract(rest1, {_VARINT_RE_SQL}, 1) AS vh2 FROM s4),
+s6 AS (SELECT *, {_varint_sql('vh2')} AS v2, substr(rest1, length(vh2) + 1) AS body2 FROM s5),
+s7 AS (SELECT *, coalesce(ok1 AND vh2 <> '' AND v2 % 2 = 0 AND length(body2) >= v2 + 16, false) AS ok2 FROM s6)
+SELECT topic, "partition", "offset",
+       CASE WHEN value IS NULL THEN 'null_value'
+            WHEN NOT ok2 OR try(decode(unhex(kh))) IS NULL OR try(decode(unhex(substr(body2, 1, v2)))) IS NULL
+            THEN 'undecodable' END AS error
+FROM s7"""
+
+QUARANTINE_SUMMARY_SQL = f"""
+SELECT topic, error, count(*) AS messages, count(DISTINCT "partition") AS partitions,
+       min("offset") AS first_offset, max("offset") AS last_offset
+FROM ({_OUTCOMES_SQL}) GROUP BY 1, 2"""
