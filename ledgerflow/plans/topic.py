@@ -222,7 +222,7 @@ FROM ({TOPIC_TRANSACTIONS_SQL})"""
 
 # Decode outcome of every message of every topic, with a fault-tolerant SQL decoder.
 _OUTCOMES_SQL = f"""
-WITH r AS (SELECT topic, "partition", "offset", value, hex(value) AS h FROM topic_records),
+WITH r AS (SELECT topic, "partition", "offset", key, value, hex(value) AS h FROM topic_records),
 s1 AS (SELECT *, regexp_extract(h, {_VARINT_RE_SQL}, 1) AS vh1 FROM r),
 s2 AS (SELECT *, {_varint_sql('vh1')} AS v1, substr(h, length(vh1) + 1) AS body1 FROM s1),
 s3 AS (SELECT *, vh1 <> '' AND v1 % 2 = 0 AND length(body1) >= v1 AS ok1 FROM s2),
@@ -231,12 +231,37 @@ s4 AS (SELECT *, CASE WHEN ok1 THEN substr(body1, 1, v1) END AS kh,
 s5 AS (SELECT *, regexp_extract(rest1, {_VARINT_RE_SQL}, 1) AS vh2 FROM s4),
 s6 AS (SELECT *, {_varint_sql('vh2')} AS v2, substr(rest1, length(vh2) + 1) AS body2 FROM s5),
 s7 AS (SELECT *, coalesce(ok1 AND vh2 <> '' AND v2 % 2 = 0 AND length(body2) >= v2 + 16, false) AS ok2 FROM s6)
-SELECT topic, "partition", "offset",
+SELECT topic, "partition", "offset", key, body2, v2, try(decode(unhex(kh))) AS k,
+       try(decode(unhex(substr(body2, 1, v2)))) AS p,
        CASE WHEN value IS NULL THEN 'null_value'
             WHEN NOT ok2 OR try(decode(unhex(kh))) IS NULL OR try(decode(unhex(substr(body2, 1, v2)))) IS NULL
             THEN 'undecodable' END AS error
 FROM s7"""
 
+DECODE_WITH_QUARANTINE_SQL = f"""
+WITH o AS ({_OUTCOMES_SQL}),
+b AS (
+  SELECT *, CASE WHEN error IS NULL THEN
+              TRY_CAST('0x' || substr(body2, v2 + 15, 2) || substr(body2, v2 + 13, 2) || substr(body2, v2 + 11, 2)
+                       || substr(body2, v2 + 9, 2) || substr(body2, v2 + 7, 2) || substr(body2, v2 + 5, 2)
+                       || substr(body2, v2 + 3, 2) || substr(body2, v2 + 1, 2) AS UBIGINT) END AS bits
+  FROM o),
+f AS (SELECT *, ((bits >> 52) & 2047)::INTEGER AS e, (bits & 4503599627370495)::DOUBLE AS m, bits >> 63 AS neg FROM b)
+SELECT topic, "partition", "offset",
+       CASE WHEN octet_length(key) = 8 THEN
+            ((('0x' || hex(key))::UBIGINT)::HUGEINT
+             - CASE WHEN ('0x' || hex(key))::UBIGINT >= 9223372036854775808
+                    THEN 18446744073709551616 ELSE 0 END)::BIGINT END AS epoch_s,
+       CASE WHEN error IS NULL THEN k END AS distributor_id,
+       CASE WHEN error IS NULL THEN p END AS pos_id,
+       CASE WHEN error IS NULL THEN
+         (CASE WHEN neg = 1 THEN -1.0 ELSE 1.0 END)
+         * CASE WHEN e = 2047 THEN CASE WHEN m = 0 THEN 'inf'::DOUBLE ELSE 'nan'::DOUBLE END
+                WHEN e = 0 THEN m * pow(2.0, -1074)
+                ELSE (1.0 + m * pow(2.0, -52)) * pow(2.0, e - 1023) END END AS value,
+       error
+FROM f"""
+
 QUARANTINE_SUMMARY_SQL = f"""
 SELECT topic, error, count(*) AS messages, count(DISTINCT "partition") AS partitions,
        min("offset") AS first_offset, max("offset") AS last_offset
