@@ -1,7 +1,10 @@
 """Batch sums, carry-forward, running totals and delta percent in table form."""
 
 import math
+from collections import defaultdict
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.report import format_report
@@ -94,3 +97,28 @@ def test_final_law_any_batching(spark):
         last = report.agg(F.max("batch_id")).first()[0]
         got = {r.distributor_id: r.total for r in report.where(F.col("batch_id") == last).collect()}
         assert got == finals
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 40), st.sampled_from(["a", "b", "c", "", "A"]), st.integers(-50, 50)),
+                min_size=1, max_size=80),
+       st.integers(1, 7))
+def test_report_laws(spark, rows, width):
+    # Whole amounts are exact in doubles, so totals must not depend on batching or order.
+    df = _rows(spark, [(b, k, float(v)) for b, k, v in rows])
+    rebatched = df.withColumn("batch_id", F.floor(F.col("batch_id") / width).cast("long"))
+    report = running_totals(batch_sums(rebatched.orderBy(F.rand(7)))).collect()
+    last = max(b for b, _, _ in rows) // width
+    first = defaultdict(lambda: last + 1)
+    sums = defaultdict(float)
+    for b, k, v in rows:
+        first[k] = min(first[k], b // width)
+        sums[k] += v
+    by_key = defaultdict(list)
+    for r in report:
+        by_key[r.distributor_id].append(r)
+    assert set(by_key) == set(sums)
+    for k, krows in by_key.items():
+        krows.sort(key=lambda r: r.batch_id)
+        assert [r.batch_id for r in krows] == list(range(first[k], last + 1))
+        assert krows[-1].total == sums[k]
