@@ -16,13 +16,15 @@ def format_report(report: DataFrame) -> DataFrame:
                                                  F.col("delta_pct")).alias("line"))
 
 
-def export_report_text(report: DataFrame, out_dir: str, single_file: bool = True) -> DataFrame:
+def export_report_text(report: DataFrame, out_dir: str, single_file: bool = False) -> DataFrame:
     """Write the report as legacy text: the header line, then rows by batch and key.
 
-    The rows are range-partitioned and sorted in parallel. With ``single_file`` the sorted
-    partitions are concatenated in order by one writer task, so the export is one file;
-    otherwise each sorted range is its own part file and the parts read in name order form
-    the same text. Returns the written lines read back with their line numbers.
+    The rows are range-partitioned and sorted in parallel, and each sorted range is written
+    as its own part file, so the parts read in name order form the report text. With
+    ``single_file`` the sorted ranges are concatenated in order by one writer task instead,
+    for consumers that need exactly one file; that writer handles every row. Returns the
+    written lines read back with their line numbers (per part file without
+    ``single_file``).
     """
     spark = report.sparkSession
     rows = format_report(report).select(F.lit(1).alias("_h"), BATCH, KEY, "line")

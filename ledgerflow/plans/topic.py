@@ -105,7 +105,7 @@ def format_report_text(spark: SparkSession, folder: str) -> DataFrame:
 def export_report_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Export the whole 3-second report as one legacy text file; returns its numbered lines."""
     out = new_work_dir(spark, "export_report_csv")
-    return export_report_text(topic_running_totals(spark, folder), out)
+    return export_report_text(topic_running_totals(spark, folder), out, single_file=True)
 
 
 def encode_transaction_messages(spark: SparkSession, folder: str) -> DataFrame:
