@@ -266,3 +266,45 @@ QUARANTINE_SUMMARY_SQL = f"""
 SELECT topic, error, count(*) AS messages, count(DISTINCT "partition") AS partitions,
        min("offset") AS first_offset, max("offset") AS last_offset
 FROM ({_OUTCOMES_SQL}) GROUP BY 1, 2"""
+
+
+def _varint_hex_sql(n: str) -> str:
+    """DuckDB expression: hex of the varint of a non-negative number below 2**21."""
+    byte = "lpad(upper(to_hex({x})), 2, '0')"
+    return (f"CASE WHEN {n} < 128 THEN {byte.format(x=n)} "
+            f"WHEN {n} < 16384 THEN {byte.format(x=f'(({n}) & 127) | 128')} || {byte.format(x=f'({n}) >> 7')} "
+            f"ELSE {byte.format(x=f'(({n}) & 127) | 128')} || {byte.format(x=f'((({n}) >> 7) & 127) | 128')} "
+            f"|| {byte.format(x=f'({n}) >> 14')} END")
+
+
+def _string_hex_sql(col: str) -> str:
+    return f"({_varint_hex_sql(f'octet_length(encode({col})) * 2')} || hex(encode({col})))"
+
+
+# Archive rows as messages: 8-byte big-endian send second, then the Avro datum. The double's
+# bit pattern is rebuilt from its exponent and mantissa.
+ENCODE_TRANSACTION_MESSAGES_SQL = f"""
+WITH a AS (
+  SELECT *, abs(value) AS mag, lower(CAST(value AS VARCHAR)) LIKE '%nan' AS is_nan,
+         TRY_CAST(floor(log2(abs(value))) AS INTEGER) AS e0
+  FROM txn_archive),
+b AS (
+  SELECT *, CASE WHEN is_nan OR mag = 0 OR isinf(mag) THEN 0
+                 WHEN pow(2.0, e0) > mag THEN e0 - 1 WHEN pow(2.0, e0 + 1) <= mag THEN e0 + 1 ELSE e0 END AS e
+  FROM a),
+c AS (
+  SELECT *, CASE WHEN is_nan THEN 9221120237041090560::UBIGINT
+                 WHEN isinf(mag) THEN 9218868437227405312::UBIGINT
+                 WHEN mag = 0 THEN 0::UBIGINT
+                 WHEN mag < pow(2.0, -1022) THEN (mag * pow(2.0, 1022) * pow(2.0, 52))::UBIGINT
+                 ELSE ((e + 1023)::UBIGINT << 52) | ((mag / pow(2.0, e) - 1.0) * pow(2.0, 52))::UBIGINT END
+            | CASE WHEN NOT is_nan AND (value < 0 OR (value = 0 AND CAST(value AS VARCHAR) LIKE '-%'))
+                   THEN 9223372036854775808::UBIGINT ELSE 0::UBIGINT END AS bits
+  FROM b),
+d AS (SELECT *, lpad(upper(to_hex(bits)), 16, '0') AS bh FROM c)
+SELECT CASE WHEN sent_at IS NOT NULL
+            THEN unhex(lpad(upper(to_hex(epoch_us(sent_at) // 1000000)), 16, '0')) END AS key,
+       unhex({_string_hex_sql('distributor_id')} || {_string_hex_sql('pos_id')}
+             || substr(bh, 15, 2) || substr(bh, 13, 2) || substr(bh, 11, 2) || substr(bh, 9, 2)
+             || substr(bh, 7, 2) || substr(bh, 5, 2) || substr(bh, 3, 2) || substr(bh, 1, 2)) AS value
+FROM d"""
