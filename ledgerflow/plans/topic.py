@@ -308,3 +308,14 @@ SELECT CASE WHEN sent_at IS NOT NULL
              || substr(bh, 15, 2) || substr(bh, 13, 2) || substr(bh, 11, 2) || substr(bh, 9, 2)
              || substr(bh, 7, 2) || substr(bh, 5, 2) || substr(bh, 3, 2) || substr(bh, 1, 2)) AS value
 FROM d"""
+
+# The transaction topic's records unchanged; timestamps as UTC wall-clock time.
+SUBSCRIBE_TOPIC_SQL = """
+SELECT key, value, topic, "partition", "offset", make_timestamp(epoch_us("timestamp")) AS "timestamp", timestamp_type
+FROM topic_records WHERE topic = 'pos-transactions'"""
+
+# Decoded transactions landed with their arrival and send times.
+TOPIC_ARCHIVE_SQL = f"""
+SELECT "partition", "offset", make_timestamp(epoch_us("timestamp")) AS received_at,
+       make_timestamp(epoch_s * 1000000) AS sent_at, distributor_id, pos_id, value
+FROM ({TOPIC_TRANSACTIONS_SQL})"""
