@@ -281,13 +281,15 @@ def _string_hex_sql(col: str) -> str:
     return f"({_varint_hex_sql(f'octet_length(encode({col})) * 2')} || hex(encode({col})))"
 
 
-# Archive rows as messages: 8-byte big-endian send second, then the Avro datum. The double's
-# bit pattern is rebuilt from its exponent and mantissa.
-ENCODE_TRANSACTION_MESSAGES_SQL = f"""
+def encoded_rows_sql(source_sql: str, keep: str, key_sql: str) -> str:
+    """DuckDB SQL encoding rows of ``source_sql`` (distributor_id, pos_id, value) as Avro
+    values, keeping the columns ``keep`` and adding ``key_sql``. The double's bit pattern is
+    rebuilt from its exponent and mantissa."""
+    return f"""
 WITH a AS (
   SELECT *, abs(value) AS mag, lower(CAST(value AS VARCHAR)) LIKE '%nan' AS is_nan,
          TRY_CAST(floor(log2(abs(value))) AS INTEGER) AS e0
-  FROM txn_archive),
+  FROM ({source_sql})),
 b AS (
   SELECT *, CASE WHEN is_nan OR mag = 0 OR isinf(mag) THEN 0
                  WHEN pow(2.0, e0) > mag THEN e0 - 1 WHEN pow(2.0, e0 + 1) <= mag THEN e0 + 1 ELSE e0 END AS e
@@ -302,13 +304,19 @@ c AS (
                    THEN 9223372036854775808::UBIGINT ELSE 0::UBIGINT END AS bits
   FROM b),
 d AS (SELECT *, lpad(upper(to_hex(bits)), 16, '0') AS bh FROM c)
-SELECT CASE WHEN sent_at IS NOT NULL
-            THEN unhex(lpad(upper(to_hex(epoch_us(sent_at) // 1000000)), 16, '0')) END AS key,
+SELECT {keep}{key_sql}
        unhex({_string_hex_sql('distributor_id')} || {_string_hex_sql('pos_id')}
              || substr(bh, 15, 2) || substr(bh, 13, 2) || substr(bh, 11, 2) || substr(bh, 9, 2)
              || substr(bh, 7, 2) || substr(bh, 5, 2) || substr(bh, 3, 2) || substr(bh, 1, 2)) AS value
 FROM d"""
 
+
+# Archive rows as messages: 8-byte big-endian send second, then the Avro datum.
+ENCODE_TRANSACTION_MESSAGES_SQL = encoded_rows_sql(
+    "SELECT * FROM txn_archive", "",
+    "CASE WHEN sent_at IS NOT NULL THEN unhex(lpad(upper(to_hex(epoch_us(sent_at) // 1000000)), 16, '0')) END AS key,")
+
+
 # The transaction topic's records unchanged; timestamps as UTC wall-clock time.
 SUBSCRIBE_TOPIC_SQL = """
 SELECT key, value, topic, "partition", "offset", make_timestamp(epoch_us("timestamp")) AS "timestamp", timestamp_type
