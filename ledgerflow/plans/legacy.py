@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.legacy import (delta_mismatches, lost_snapshots, number_snapshots, parse_report_lines,
                                          replays)
 from ledgerflow.schema import KEY
+from ledgerflow.session import checkpoint_root
 from ledgerflow.sources.tables import read_table
 
 
@@ -15,6 +16,13 @@ def _parsed(spark: SparkSession, folder: str) -> DataFrame:
     return parse_report_lines(read_table(spark, folder, "report_lines"))
 
 
+def _numbered(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed lines with snapshot numbers, computed once and checkpointed to the shared
+    checkpoint folder, since the analyses below read them in several branches."""
+    checkpoint_root(spark)
+    return number_snapshots(_parsed(spark, folder)).checkpoint()
+
+
 def parse_legacy_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Legacy text reports as a typed table, one row per parsable data line."""
     return _parsed(spark, folder).select("file_path", "line_no", "rdd_id", KEY, "total", "delta_pct")
@@ -29,17 +37,17 @@ def legacy_latest_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def legacy_report_replays(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshots a restarted consumer wrote again, where the batch counter falls back."""
-    return replays(number_snapshots(_parsed(spark, folder)))
+    return replays(_numbered(spark, folder))
 
 
 def check_legacy_report_deltas(spark: SparkSession, folder: str) -> DataFrame:
     """Report lines whose printed delta disagrees with the totals printed before them."""
-    return delta_mismatches(number_snapshots(_parsed(spark, folder)))
+    return delta_mismatches(_numbered(spark, folder))
 
 
 def legacy_report_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshots lost because their write failed while the totals moved on."""
-    return lost_snapshots(number_snapshots(_parsed(spark, folder)))
+    return lost_snapshots(_numbered(spark, folder))
 
 
 # Checking SQL (DuckDB).
