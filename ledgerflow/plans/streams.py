@@ -42,7 +42,8 @@ def _topic_folder(spark: SparkSession, folder: str, work: str, segments: int = T
 def _run_consumer(spark: SparkSession, topic: Topic, work: str, **kwargs) -> None:
     query = start_totals_stream(spark, subscribe(spark, topic, max_files_per_trigger=1),
                                 f"{work}/report", f"{work}/checkpoint", log_dir=f"{work}/log",
-                                available_now=True, **kwargs)
+                                available_now=True,
+                                spread_partitions=spark.sparkContext.defaultParallelism, **kwargs)
     query.awaitTermination()
 
 

@@ -65,16 +65,23 @@ def start_totals_stream(
         available_now: bool = False,
         heartbeat: bool = False,
         on_batch_written: Callable[[int], None] | None = None,
-        query_name: str | None = None) -> StreamingQuery:
+        query_name: str | None = None,
+        spread_partitions: int | None = None) -> StreamingQuery:
     """Start the consumer over a stream of raw messages (``key, value, partition, offset,
     timestamp``) and return the running query.
 
     ``on_batch_written(batch_id)`` is called after a batch's log and snapshot are written
     and before the batch is committed, for monitoring and recovery drills.
+    ``spread_partitions`` spreads each batch's messages round-robin before decoding, for
+    sources that hand a batch to few tasks (a folder topic read a file at a time); a Kafka
+    source splits its batches itself with its ``minPartitions`` option.
     """
     store = ReportStore(spark, report_dir)
     check_checkpoint(spark, store, checkpoint_dir)
-    decoded = decode_messages(messages.select(*_MESSAGE_COLUMNS))
+    raw = messages.select(*_MESSAGE_COLUMNS)
+    if spread_partitions:
+        raw = raw.repartition(spread_partitions)
+    decoded = decode_messages(raw)
     if heartbeat:
         decoded = with_heartbeat(spark, decoded)
 
