@@ -142,7 +142,7 @@ def encode(docs: DataFrame, model: str, text: str = "text", digest: bool = False
                 for source, ids, plain in zip(some, tokens, processor.decode(tokens, num_threads=1)):
                     ends = aligner.spans(source.encode(), ids)[:, 1]
                     out.append((len(ids), _sha256(",".join(map(str, ids))), int(ends[-1]) if ids else 0, _sha256(plain))
-                               if digest else (ids, ends, plain))
+                               if digest else (np.array(ids, np.int32), ends, plain))
             yield pd.DataFrame(out, columns=[c.split()[0] for c in kind.split(", ")])
 
     packed = docs.select(F.struct("*").alias("row"))
