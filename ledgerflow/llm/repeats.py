@@ -30,12 +30,14 @@ from ledgerflow.session import new_work_dir
 
 SEGMENT = 1 << 20
 ROW = ["part", "row_id"]
-TUPLE = "part int, row_id long, place long, suffixes int, anchor int, core long, whole long"
+TUPLE = "place long, suffixes int, anchor int, core long, whole long, part int, row_id long"
+NAMES = [c.split()[0] for c in TUPLE.split(", ")]
 U = np.uint64
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _powers: dict[int, np.ndarray] = {}
 
 Units = Callable[[str], np.ndarray]
+Columns = tuple[np.ndarray, ...]
 
 
 def _power(base: int, size: int) -> np.ndarray:
@@ -80,7 +82,7 @@ class Sampler:
             raise ValueError("anchors must be decided inside the window")
         self.length, self.reach, self.seed = length, reach, seed
 
-    def tuples(self, units: np.ndarray) -> pd.DataFrame:
+    def tuples(self, units: np.ndarray) -> list[Columns]:
         """The coarsest tuples of a whole sequence. Long ones are read in segments, which only cuts tuples."""
         parts = []
         for at in range(0, max(0, len(units) - self.length + 1), SEGMENT):
@@ -93,9 +95,9 @@ class Sampler:
             first = np.flatnonzero(np.diff(anchors, prepend=-1))
             count = np.diff(first, append=len(anchors))
             parts.append(self._named(segment, spans, first, count, anchors[first] - first, self.reach, at))
-        return pd.concat(parts) if parts else self._frame(*[np.zeros(0, np.int64)] * 5, 0)
+        return parts
 
-    def finer(self, units: np.ndarray, place: np.ndarray, suffixes: np.ndarray, anchor: np.ndarray, width: int) -> pd.DataFrame:
+    def finer(self, units: np.ndarray, place: np.ndarray, suffixes: np.ndarray, anchor: np.ndarray, width: int) -> Columns:
         """The given tuples cut where the distance to the anchor is a multiple of ``width``."""
         last = anchor - suffixes + 1
         pieces = anchor // width - last // width + 1
@@ -109,19 +111,37 @@ class Sampler:
         return self._named(part, Spans(part, BASES[0]), start - origin, high - low + 1, high, width, origin)
 
     def _named(self, units: np.ndarray, spans: Spans, start: np.ndarray, count: np.ndarray, anchor: np.ndarray, width: int,
-               origin: int) -> pd.DataFrame:
+               origin: int) -> Columns:
         """Name tuples whose distances to the anchor lie in one band of ``width``."""
         band = anchor // width * width
         zero = start + anchor
         core = spans.names(zero - band, zero - band - width + 1 + self.length)
         whole = Spans(units, BASES[1]).names(start, start + count - 1 + self.length)
         shape = (anchor.astype(U) << U(32)) | count.astype(U)
-        return self._frame(start, count, anchor, core.view(np.int64), _mix(whole ^ _mix(shape)).view(np.int64), origin)
+        return start + origin, count, anchor, core.view(np.int64), _mix(whole ^ _mix(shape)).view(np.int64)
 
-    @staticmethod
-    def _frame(start: np.ndarray, count: np.ndarray, anchor: np.ndarray, core: np.ndarray, whole: np.ndarray, origin: int) -> pd.DataFrame:
-        return pd.DataFrame({"place": start + origin, "suffixes": count.astype(np.int32), "anchor": anchor.astype(np.int32),
-                             "core": core, "whole": whole})
+
+class Gathered:
+    """Rows of many small column groups, turned into one frame at a time: a frame per document would cost more than its rows."""
+
+    def __init__(self, names: list[str], rows: int = 100_000):
+        self.names, self.rows, self.groups, self.keys, self.size = names, rows, [], [], 0
+
+    def add(self, columns: Columns, *keys: int) -> Iterator[pd.DataFrame]:
+        """Add rows that share ``keys``; yields a frame when enough have gathered."""
+        self.groups.append(columns)
+        self.keys.append((len(columns[0]), *keys))
+        self.size += len(columns[0])
+        if self.size >= self.rows:
+            yield from self.take()
+
+    def take(self) -> Iterator[pd.DataFrame]:
+        """The rows gathered so far, if any."""
+        if self.size:
+            counts, *keys = np.array(self.keys, np.int64).T
+            columns = [np.concatenate(c) for c in zip(*self.groups)] + [np.repeat(k, counts) for k in keys]
+            yield pd.DataFrame(dict(zip(self.names, columns)))
+        self.groups, self.keys, self.size = [], [], 0
 
 
 def numbered(docs: DataFrame) -> DataFrame:
@@ -148,18 +168,12 @@ def numbered(docs: DataFrame) -> DataFrame:
 
 def _coarse(table: DataFrame, text: str, units: Units, sampler: Sampler) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        gathered = Gathered(NAMES)
         for batch in batches:
-            found, size = [], 0
             for part, row, value in zip(batch["part"], batch["row_id"], batch[text]):
-                tuples = sampler.tuples(units(value or ""))
-                if len(tuples):
-                    found.append(tuples.assign(part=part, row_id=row))
-                    size += len(tuples)
-                if size > 100_000:
-                    yield pd.concat(found)
-                    found, size = [], 0
-            if found:
-                yield pd.concat(found)
+                for columns in sampler.tuples(units(value or "")):
+                    yield from gathered.add(columns, part, row)
+        yield from gathered.take()
 
     return table.select(*ROW, text).mapInPandas(cut, TUPLE)
 
@@ -170,13 +184,16 @@ def finer_tuples(table: DataFrame, text: str, units: Units, sampler: Sampler, op
     wanted = open_tuples.groupBy(*ROW).agg(F.collect_list(F.struct("place", "suffixes", "anchor", "weight")).alias("tuples"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        gathered = Gathered([*NAMES, "weight"])
         for batch in batches:
             for part, row, value, tuples in zip(batch["part"], batch["row_id"], batch[text], batch["tuples"]):
-                place, suffixes, anchor, weight = np.array([tuple(t.values()) if isinstance(t, dict) else tuple(t) for t in tuples], np.int64).T
+                place, suffixes, anchor, weight = np.array([tuple(t.values()) for t in tuples], np.int64).T
                 sequence = units(value)
-                for w in np.unique(weight):
+                for w in (1, 2):
                     some = weight == w
-                    yield sampler.finer(sequence, place[some], suffixes[some], anchor[some], width).assign(part=part, row_id=row, weight=w)
+                    if some.any():
+                        yield from gathered.add(sampler.finer(sequence, place[some], suffixes[some], anchor[some], width), part, row, w)
+        yield from gathered.take()
 
     return table.select(*ROW, text).join(wanted, ROW).mapInPandas(cut, TUPLE + ", weight long")
 

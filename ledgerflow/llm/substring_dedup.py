@@ -47,12 +47,13 @@ def _with_words(table: DataFrame, tuples: DataFrame, length: int) -> DataFrame:
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            rows = []
             for part, row, text, found in zip(batch["part"], batch["row_id"], batch["text"], batch["tuples"]):
                 units = word_units(text)
-                frame = pd.DataFrame([tuple(t.values()) if isinstance(t, dict) else tuple(t) for t in found],
-                                     columns=["core", "weight", "place", "suffixes"])
-                frame["words"] = [units[p:p + n - 1 + length].tobytes() for p, n in zip(frame["place"], frame["suffixes"])]
-                yield frame.assign(part=part, row_id=row)
+                for t in found:
+                    place, suffixes = t["place"], t["suffixes"]
+                    rows.append((t["core"], t["weight"], place, suffixes, units[place:place + suffixes - 1 + length].tobytes(), part, row))
+            yield pd.DataFrame(rows, columns=["core", "weight", "place", "suffixes", "words", "part", "row_id"])
 
     return table.select(*ROW, "text").join(wanted, ROW).mapInPandas(
         add, "core long, weight long, place long, suffixes int, words binary, part int, row_id long")
