@@ -42,8 +42,9 @@ BLOCK_IDS = 1 << 20
 ROUNDS = 8
 SYMBOLS = 1 << 16
 MIN_PAIRS = 64
-CACHED_WORDS = 500_000
-SPACE_PAIR = re.compile(r"\s\s")
+CACHED_WORDS = 1_000_000
+# White space that stands before the last white space of a run, or ends the text, is a token group of its own.
+SPACE_RUN = re.compile(r"(\s+(?=\s\S)|\s{2,}\Z)")
 BLOCKS = ("shard int, block int, doc_ids array<long>, sizes array<long>, n_tokens long, first int, "
           "rules binary, lengths binary, symbols binary")
 
@@ -52,7 +53,7 @@ class WordEncoder:
     """Encodes texts with a byte-level tokenizer, each distinct word once.
 
     The tokenizer never joins bytes across a single space or line break between other characters, so a text
-    is the sum of its words, each with the white space before it. Texts with runs of white space are encoded whole.
+    is the sum of its words, each with the white space before it. Longer runs of white space are encoded apart.
     """
 
     def __init__(self, path: str):
@@ -63,46 +64,50 @@ class WordEncoder:
         for token, i in vocabulary.items():
             self.widths[i] = len(token)
         self.known: dict[str, bytes] = {}
+        self.heads: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _head(self, part: str) -> bytes:
+        """Ids of a piece without white space added before it: the first word of a part, or a run of white space."""
+        if part not in self.heads:
+            if len(self.heads) >= CACHED_WORDS // 10:
+                self.heads.clear()
+            self.heads[part] = self.whole(part)
+        return self.heads[part]
+
     def _learn(self, words: set[str]) -> dict[str, bytes]:
         """Ids of new words. Plain words are joined and encoded together, then cut by their bytes."""
-        plain = [w for w in words if w and w.split() == [w]]
-        found = {w: self.whole(w if w[:1] == "\n" else " " + w) for w in words.difference(plain)}
+        spaced = {w: w if w[:1] == "\n" else " " + w for w in words}
+        plain = [w for w in words if w.split() == [w.removeprefix("\n")]]
+        found = {w: self.whole(spaced[w]) for w in words.difference(plain)}
         for i in range(0, len(plain), 2000):
             some = plain[i:i + 2000]
-            ids = np.frombuffer(self.whole(" " + " ".join(some)), "<u4")
-            ends = np.cumsum([len(w.encode()) + 1 for w in some])
+            ids = np.frombuffer(self.whole("".join([spaced[w] for w in some])), "<u4")
+            ends = np.cumsum([len(spaced[w].encode()) for w in some])
             cuts = np.searchsorted(np.cumsum(self.widths[ids]), ends) + 1
             found |= {w: ids[a:b].tobytes() for w, a, b in zip(some, [0, *cuts[:-1]], cuts)}
         return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of every text."""
-        parts = [None if SPACE_PAIR.search(t) else t.replace("\n", " \n").split(" ") for t in texts]
-        new = set().union(*(p[1:] for p in parts if p)).difference(self.known)
-        table = self.known
-        if new:
-            found = self._learn(new)
-            if len(self.known) + len(found) <= CACHED_WORDS:
-                self.known.update(found)
-            else:
-                table = {**self.known, **found} if len(found) > len(self.known) else _Layered(self.known, found)
-        return [self.whole(t) if p is None else self.whole(p[0]) + b"".join(map(table.__getitem__, p[1:]))
-                for t, p in zip(texts, parts)]
-
-
-class _Layered(dict):
-    """Looks up in a small table first, then in a large one that is not copied."""
-
-    def __init__(self, large: dict[str, bytes], small: dict[str, bytes]):
-        super().__init__(small)
-        self.large = large
-
-    def __missing__(self, word: str) -> bytes:
-        return self.large[word]
+        texts = [[part.replace("\n", " \n").split(" ") if i % 2 == 0 else [part] for i, part in enumerate(_parts(t))] for t in texts]
+        new = set().union(*(words[1:] for parts in texts for words in parts)).difference(self.known)
+        found = self._learn(new)
+        self.known.update(found)
+        ids = [b"".join([self._head(words[0]) + b"".join(map(self.known.__getitem__, words[1:])) for words in parts]) for parts in texts]
+        if len(self.known) > CACHED_WORDS:
+            for word in found:
+                del self.known[word]
+        return ids
+
+
+def _parts(text: str) -> list[str]:
+    """The text cut around runs of white space; most texts have none, which counting shows faster than a pattern."""
+    if text.count(" ") + text.count("\n") == len(text.split()) - 1:
+        return [text]
+    return SPACE_RUN.split(text)
 
 
 @lru_cache(maxsize=1)
