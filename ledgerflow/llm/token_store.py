@@ -92,15 +92,15 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of every text."""
-        texts = [[part.replace("\n", " \n").split(" ") if i % 2 == 0 else [part] for i, part in enumerate(_parts(t))] for t in texts]
-        new = set().union(*(words[1:] for parts in texts for words in parts)).difference(self.known)
-        found = self._learn(new)
-        self.known.update(found)
-        ids = [b"".join([self._head(words[0]) + b"".join(map(self.known.__getitem__, words[1:])) for words in parts]) for parts in texts]
-        if len(self.known) > CACHED_WORDS:
-            for word in found:
-                del self.known[word]
-        return ids
+        rows = []
+        for text in texts:
+            parts = [part.replace("\n", " \n").split(" ") if i % 2 == 0 else [part] for i, part in enumerate(_parts(text))]
+            rows.append([(words, list(map(self.known.get, words[1:]))) for words in parts])
+        found = self._learn({w for parts in rows for words, ids in parts if None in ids for w, i in zip(words[1:], ids) if i is None})
+        if len(self.known) + len(found) <= CACHED_WORDS:
+            self.known.update(found)
+        return [b"".join([self._head(words[0]) + b"".join([found[w] if i is None else i for w, i in zip(words[1:], ids)]
+                                                          if None in ids else ids) for words, ids in parts]) for parts in rows]
 
 
 def _parts(text: str) -> list[str]:
@@ -225,11 +225,11 @@ def document_tokens(blocks: DataFrame) -> DataFrame:
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                block, edges = Block(row.first, row.rules, row.lengths, row.symbols), np.cumsum([0, *row.sizes])
+                edges = np.cumsum([0, *row.sizes])
+                ids = Block(row.first, row.rules, row.lengths, row.symbols).read(0, row.n_tokens).astype("<u4", copy=False)
                 yield pd.DataFrame({
                     "shard": row.shard, "block": row.block, "doc_id": pd.array(row.doc_ids, "Int64"), "offset": edges[:-1],
-                    "n_tokens": row.sizes, "ids_crc32": [zlib.crc32(block.read(a, b).astype("<u4").tobytes())
-                                                         for a, b in zip(edges, edges[1:])]})
+                    "n_tokens": row.sizes, "ids_crc32": [zlib.crc32(ids[a:b]) for a, b in zip(edges, edges[1:])]})
 
     docs = blocks.mapInPandas(decode, "shard int, block int, doc_id long, offset long, n_tokens long, ids_crc32 long")
     sizes = blocks.select("shard", "block", "n_tokens")
