@@ -36,6 +36,7 @@ SPREAD = 4
 CHUNK = 1 << 21
 SLOTS = 1 << 24
 NEAR = 64
+GRAM = 4
 
 _random = np.random.default_rng(6)
 MOVES = _random.integers(0, 2, (STEPS, 256), dtype=np.uint8)
@@ -167,6 +168,12 @@ def edits_inside(item: bytes, window: bytes) -> tuple[int, int]:
     return best
 
 
+def grams_shared(grams: list[bytes], window: bytes) -> int:
+    """How many of an item's byte runs also stand in the window. One edit spoils at most ``GRAM`` of them."""
+    here = {window[i:i + GRAM] for i in range(len(window) - GRAM + 1)}
+    return sum(map(here.__contains__, grams))
+
+
 def find_items(table: DataFrame, items: DataFrame, max_edits: float = MAX_EDITS) -> DataFrame:
     """Items in the texts of a ``numbered`` table: part, row, item, edit distance, and end in the normalised text."""
     keys = item_keys(items)
@@ -180,11 +187,17 @@ def find_items(table: DataFrame, items: DataFrame, max_edits: float = MAX_EDITS)
             out = []
             for part, row, text, windows in zip(batch["part"], batch["row_id"], batch["text"], batch["windows"]):
                 data, best = normal(text), {}
+                grams: dict[int, list[bytes]] = {}
                 for w in windows:
                     item, wanted, start = w["item"], bytes(w["item_text"]), w["start"]
                     allowed = int(max_edits * len(wanted))
                     begin = max(0, start - allowed)
-                    edits, end = edits_inside(wanted, data[begin:start + NEAR + len(wanted) + allowed])
+                    window = data[begin:start + NEAR + len(wanted) + allowed]
+                    if item not in grams:
+                        grams[item] = [wanted[i:i + GRAM] for i in range(len(wanted) - GRAM + 1)]
+                    if grams_shared(grams[item], window) < len(grams[item]) - GRAM * allowed:
+                        continue
+                    edits, end = edits_inside(wanted, window)
                     if edits <= allowed:
                         best[item] = min(best.get(item, (edits, begin + end)), (edits, begin + end))
                 out += [(part, row, item, edits, end) for item, (edits, end) in best.items()]

@@ -18,11 +18,12 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
 from ledgerflow.llm.common import read_corpus
@@ -123,30 +124,35 @@ def encode(docs: DataFrame, model: str, text: str = "text", digest: bool = False
 
     Adds ``ids`` and ``ends``, the byte of the original text at which each piece ends (it starts where the
     one before it ended), and ``decoded``. With ``digest`` these are reduced inside the task to ``n_tokens``,
-    ``ids_sha256`` and ``decoded_sha256``, so the pieces never leave the Python worker.
+    ``ids_sha256`` and ``decoded_sha256``, so the pieces never leave the Python worker. Rows are handed back
+    ``BATCH`` at a time, which bounds the memory that their pieces take.
     """
     docs.sparkSession.sparkContext.addFile(model)
     name = os.path.basename(model)
-    kind = ("n_tokens long, ids_sha256 string, n_bytes long, decoded_sha256 string" if digest
-            else "ids array<int>, ends array<long>, decoded string")
 
-    @F.pandas_udf(kind)
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor, aligner = _load(SparkFiles.get(name))
-        for texts in batches:
-            out = []
-            texts = texts.fillna("").tolist()
-            for i in range(0, len(texts), BATCH):
-                some = texts[i:i + BATCH]
-                tokens = processor.encode(some, num_threads=1)
-                for source, ids, plain in zip(some, tokens, processor.decode(tokens, num_threads=1)):
-                    ends = aligner.spans(source.encode(), ids)[:, 1]
-                    out.append((len(ids), _sha256(",".join(map(str, ids))), int(ends[-1]) if ids else 0, _sha256(plain))
-                               if digest else (np.array(ids, np.int32), ends, plain))
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in kind.split(", ")])
-
-    packed = docs.select(F.struct("*").alias("row"))
-    return packed.withColumn("pieces", encoded(F.col(f"row.{text}"))).select("row", "pieces.*")
+        for whole in batches:
+            for at in range(0, whole.num_rows, BATCH):
+                batch = whole.slice(at, BATCH)
+                texts = batch.column(1).to_pylist()
+                tokens = processor.encode(texts, num_threads=1)
+                plain = processor.decode(tokens, num_threads=1)
+                ends = [aligner.spans(t.encode(), ids)[:, 1] for t, ids in zip(texts, tokens)]
+                if digest:
+                    new = {"n_tokens": pa.array([len(ids) for ids in tokens], pa.int64()),
+                           "ids_sha256": pa.array([_sha256(",".join(map(str, ids))) for ids in tokens], pa.string()),
+                           "decoded_sha256": pa.array([_sha256(p) for p in plain], pa.string())}
+                else:
+                    edges = pa.array(np.cumsum([0, *map(len, tokens)]), pa.int32())
+                    new = {"ids": pa.ListArray.from_arrays(edges, pa.array(np.concatenate([np.array(i, np.int32) for i in tokens]))),
+                           "ends": pa.ListArray.from_arrays(edges, pa.array(np.concatenate(ends))),
+                           "decoded": pa.array(plain, pa.string())}
+                yield pa.RecordBatch.from_arrays([batch.column(0), *new.values()], ["row", *new])
+
+    packed = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    added = "n_tokens long, ids_sha256 string, decoded_sha256 string" if digest else "ids array<int>, ends array<long>, decoded string"
+    return packed.mapInArrow(encoded, T.StructType([packed.schema["row"], *T.StructType.fromDDL(added).fields]))
 
 
 def _sha256(text: str) -> str:
