@@ -105,6 +105,6 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass, with their columns as they were."""
-    # The random number, always true here, keeps the optimizer from moving the filter below the measures: there it
-    # would work out every one of them again for each time the verdict mentions it.
-    return judge(docs).where((F.rand(0) >= 0) & F.col("kept")).select("row.*")
+    # Spark never moves a filter below a random column that it reads. Moved below the measures, this one would work
+    # out every one of them again for each time the verdict mentions it.
+    return judge(docs).withColumn("pin", F.rand(0)).where((F.col("pin") >= 0) & F.col("kept")).select("row.*")
