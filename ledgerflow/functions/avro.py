@@ -20,9 +20,8 @@ _LONG_MIN = -(2 ** 63)
 _MANTISSA_MASK = (1 << 52) - 1
 _SMALLEST_NORMAL = 2.0 ** -1022
 
-# The longest varint accepted for a string length: five bytes carry 35 bits, more than any
-# Spark binary value can hold.
-MAX_VARINT_BYTES = 5
+# Bytes of the longest varint written for a string length: 35 bits, more than any Spark binary value can hold.
+WRITTEN_VARINT_BYTES = 5
 
 
 def _lit_long(v: int) -> Column:
@@ -89,7 +88,7 @@ def double_le_hex(x: Column) -> Column:
 def _varint_hex(n: Column) -> Column:
     """Hex of the base-128 varint of a non-negative BIGINT below 2**35."""
     parts = []
-    for i in range(MAX_VARINT_BYTES):
+    for i in range(WRITTEN_VARINT_BYTES):
         chunk = F.shiftright(n, 7 * i)
         more = F.shiftright(n, 7 * (i + 1)) > 0
         byte = F.when(more, chunk.bitwiseAND(127).bitwiseOR(128)).otherwise(chunk.bitwiseAND(127))
@@ -108,9 +107,9 @@ def encode_value(key: Column, pos: Column, amount: Column) -> Column:
     return F.unhex(F.concat(_string_hex(key), _string_hex(pos), double_le_hex(amount.cast("double"))))
 
 
-# A complete varint at the start of a hex string: up to four bytes with the high bit set,
-# then one without.
-_VARINT_HEX = r"^((?:[89A-F][0-9A-F]){0,4}[0-7][0-9A-F])"
+# A complete varint at the start of a hex string: up to nine bytes with the high bit set,
+# then one without. Writers may use more bytes than a length needs.
+_VARINT_HEX = r"^((?:[89A-F][0-9A-F]){0,9}[0-7][0-9A-F])"
 
 
 def _varint_value(varint_hex: Column) -> Column:
@@ -118,16 +117,20 @@ def _varint_value(varint_hex: Column) -> Column:
 
     One- and two-byte varints (string lengths below 8192 bytes) are converted directly.
     Longer ones are written out as bits, each byte's continuation bit is dropped, and the
-    7-bit groups are put most significant first before one base-2 conversion.
+    7-bit groups are put most significant first before one base-2 conversion. Leading zero
+    groups are dropped first; a number that still has over eight bytes is longer than any value.
     """
+    minimal = F.regexp_replace(varint_hex, "(?:80)*00$", "")
     size = F.length(varint_hex)
     low = F.conv(F.substring(varint_hex, 1, 2), 16, 10).cast("long")
     high = F.conv(F.substring(varint_hex, 3, 2), 16, 10).cast("long")
-    bits = F.lpad(F.conv(varint_hex, 16, 2), size * 4, "0")
+    bits = F.lpad(F.conv(minimal, 16, 2), F.length(minimal) * 4, "0")
     groups = F.split(F.regexp_replace(bits, "[01]([01]{7})", "$1,"), ",")
     general = F.conv(F.array_join(F.reverse(groups), ""), 2, 10).cast("long")
     return (F.when(size == 2, low)
             .when(size == 4, (low - 128) + F.shiftleft(high, 7))
+            .when(minimal == "", F.when(size > 4, _lit_long(0)))
+            .when(F.length(minimal) > 16, _lit_long(1 << 40))
             .when(size > 4, general))
 
 

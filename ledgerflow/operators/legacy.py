@@ -113,9 +113,19 @@ def _expected_delta(total: Column, previous: Column) -> Column:
     return F.lit(100.0) * ((total - F.coalesce(previous, F.lit(0.0))) / divisor)
 
 
-def _tolerance(total: Column) -> Column:
-    """How far a delta recomputed from two-decimal totals may drift from the printed one."""
-    return F.lit(0.006) + F.lit(1.0) / F.greatest(F.abs(total), F.lit(1.0))
+def _tolerance(total: Column, previous: Column) -> Column:
+    """How far a delta recomputed from printed totals may drift from the printed one.
+
+    Both totals and the delta are rounded to two decimals; the smaller the new total, the more the
+    rounding of either total moves the quotient.
+    """
+    size = F.when(total == 0, F.lit(1.0)).otherwise(F.abs(total))
+    return F.lit(0.006) + F.lit(0.51) / size * (1 + F.abs(F.coalesce(previous, F.lit(0.0))) / size)
+
+
+def complete_lines(numbered: DataFrame) -> DataFrame:
+    """Lines that were written whole: a data line ends in a space, which a cut-off one has lost."""
+    return numbered.where(F.col("line").endswith(" "))
 
 
 def delta_mismatches(numbered: DataFrame) -> DataFrame:
@@ -128,19 +138,14 @@ def delta_mismatches(numbered: DataFrame) -> DataFrame:
     snaps = snapshots(numbered).select(
         "file_path", "snapshot_no",
         (F.col("previous_rdd_id").isNotNull() & (F.col("rdd_id") < F.col("previous_rdd_id"))).alias("in_replay"))
-    prev = with_previous_totals(numbered).join(snaps, ["file_path", "snapshot_no"])
+    prev = with_previous_totals(complete_lines(numbered)).join(snaps, ["file_path", "snapshot_no"])
     expected = _expected_delta(F.col("total"), F.col("previous_total"))
     bad = (F.isnan(F.col("delta_pct")) != F.isnan(expected)) | (
-        ~F.isnan(expected) & (F.abs(F.col("delta_pct") - expected) > _tolerance(F.col("total"))))
+        ~F.isnan(expected) & (F.abs(F.col("delta_pct") - expected) > _tolerance(F.col("total"), F.col("previous_total"))))
     return (prev.where(bad).select("file_path", "line_no", "rdd_id", KEY, "total", "previous_total", "delta_pct",
                                    F.round(expected, 2).alias("expected_delta_pct"), "in_replay"))
 
 
-# The counter steps by 7 or 8 between adjacent batches of a run; a larger step up to this
-# bound reads as lost batches, while a larger jump belongs to a restart.
-MAX_GAP_STEP = 80
-
-
 def lost_snapshots(numbered: DataFrame) -> DataFrame:
     """Places where a snapshot went missing while the totals moved on.
 
@@ -148,7 +153,7 @@ def lost_snapshots(numbered: DataFrame) -> DataFrame:
     new delta says the batch added. When a snapshot was lost, the total also holds the lost
     batch's sum, so the printed delta no longer explains the step (``keys_out_of_step``).
     The counter step is the second signal: 7 or 8 between adjacent batches, so a step of
-    9 to ``MAX_GAP_STEP`` means about ``step / 7.5 - 1`` lost snapshots even when no total
+    9 or more means about ``step / 7.5 - 1`` lost snapshots even when no total
     moved. Replayed snapshots and the snapshot right after one are skipped, since a restart
     breaks both signals.
     """
@@ -156,17 +161,18 @@ def lost_snapshots(numbered: DataFrame) -> DataFrame:
         "is_replay", F.col("previous_rdd_id").isNotNull() & (F.col("rdd_id") < F.col("previous_rdd_id")))
     after = snaps.select("file_path", (F.col("snapshot_no") + 1).alias("snapshot_no"),
                          F.col("is_replay").alias("after_replay"))
-    prev_total = with_previous_totals(numbered)
+    prev_total = with_previous_totals(complete_lines(numbered))
     implied_sum = F.col("delta_pct") / 100.0 * F.when(F.col("total") == 0, 1.0).otherwise(F.col("total"))
     step = F.col("total") - F.col("previous_total")
-    off = F.col("previous_total").isNotNull() & (F.abs(step - implied_sum) > F.lit(0.011) + F.abs(F.col("total")) * 1e-4)
+    off = F.col("previous_total").isNotNull() & (F.abs(step - implied_sum) > 
+        F.lit(0.011) + (F.abs(F.col("total")) + F.abs(F.col("delta_pct"))) * 1e-4)
     per_snapshot = prev_total.groupBy("file_path", "snapshot_no").agg(
         F.count_if(F.col("previous_total").isNotNull()).alias("keys_checked"),
         F.count_if(off).alias("keys_out_of_step"))
     joined = (snaps.join(per_snapshot, ["file_path", "snapshot_no"])
               .join(after, ["file_path", "snapshot_no"], "left"))
     counter_step = F.col("rdd_id") - F.col("previous_rdd_id")
-    jump = (counter_step > 8) & (counter_step <= MAX_GAP_STEP)
+    jump = counter_step > 8
     usable = ~F.col("is_replay") & ~F.coalesce(F.col("after_replay"), F.lit(False))
     lost = F.greatest(F.round(counter_step / 7.5).cast("long") - 1, F.lit(1).cast("long"))
     return (joined.where(usable & ((F.col("keys_out_of_step") > 0) | jump))

@@ -40,8 +40,7 @@ def decode_messages(df: DataFrame, strict: bool = True) -> DataFrame:
             where += [F.lit(f" {c}="), F.col(c).cast("string")]
     bad = F.col("error").isNotNull()
     failure = F.raise_error(F.concat(*where))
-    # The check lives inside each decoded field rather than in a filter, so that the
-    # optimizer never pushes it down into (and inlines) the decoding steps. Any read of a
-    # decoded field of a bad message fails the job.
-    return out.select(*others, "epoch_s",
-                      *[F.when(bad, failure).otherwise(F.col(c)).alias(c) for c in (KEY, POS, AMOUNT)])
+    # A filter fails whatever is read, a count included. Spark never moves a filter below a random column that it
+    # reads, so this one stays above the decoding steps; moved down, it would repeat all of them inside itself.
+    pinned = out.withColumn("_pin", F.rand(0))
+    return pinned.where((F.col("_pin") >= 0) & F.when(bad, failure.cast("boolean")).otherwise(True)).drop("error", "_pin")

@@ -96,10 +96,14 @@ def resume_distributor_totals(spark: SparkSession, folder: str, stop_after_batch
     """
     work = new_work_dir(spark, "resume_distributor_totals")
     topic = _topic_folder(spark, folder, work)
+    stop = _StopAfter(stop_after_batch)
     try:
-        _run_consumer(spark, topic, work, on_batch_written=_StopAfter(stop_after_batch))
+        _run_consumer(spark, topic, work, on_batch_written=stop)
     except StreamingQueryException:
-        pass
+        if not stop.fired:
+            raise
+    if not stop.fired:
+        raise RuntimeError(f"the consumer ended before batch {stop_after_batch}, so no restart was tried")
     _run_consumer(spark, topic, work)
     return ReportStore(spark, f"{work}/report").read()
 
@@ -139,10 +143,9 @@ def stream_archive_running_totals(spark: SparkSession, folder: str, width_s: int
     return ReportStore(spark, f"{work}/report").read()
 
 
-def stop_between_triggers(query, wait_s: float = 30.0) -> None:
-    """Stop a query once no trigger is running, so no micro-batch is cut short."""
-    deadline = time.time() + wait_s
-    while query.isActive and query.status.get("isTriggerActive") and time.time() < deadline:
+def stop_between_triggers(query) -> None:
+    """Stop a query once no trigger is running, so no micro-batch is cut short however long it takes."""
+    while query.isActive and query.status.get("isTriggerActive"):
         time.sleep(0.05)
     query.stop()
 
@@ -164,14 +167,16 @@ def live_heartbeat_totals(spark: SparkSession, folder: str, idle_intervals: int
                           interval_s: int = 3, max_wait_s: int = 300) -> DataFrame:
     """Live consumer that keeps writing the dense report every interval while the topic is
     idle. Runs until the recorded topic is consumed and ``idle_intervals`` triggers have
-    found it idle (or ``max_wait_s`` passed), then stops and returns the report."""
+    found it idle, then stops and returns the report; fails if that takes over ``max_wait_s``."""
     work = new_work_dir(spark, "live_heartbeat_totals")
     topic = _topic_folder(spark, folder, work, segments=2)
     query = start_totals_stream(spark, subscribe(spark, topic), f"{work}/report", f"{work}/checkpoint",
                                 interval=f"{interval_s} seconds", heartbeat=True)
     deadline = time.time() + max_wait_s
     try:
-        while time.time() < deadline and query.isActive and _idle_triggers(query, topic.name) < idle_intervals:
+        while query.isActive and _idle_triggers(query, topic.name) < idle_intervals:
+            if time.time() > deadline:
+                raise TimeoutError(f"the topic was not consumed and idle within {max_wait_s} s")
             time.sleep(interval_s / 2)
         if query.exception() is not None:
             raise query.exception()

@@ -58,15 +58,14 @@ def decode_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages per topic and decode outcome, so a poisoned topic or partition stands out.
+    """Messages per topic partition and decode outcome, so a poisoned topic or partition stands out.
 
-    ``error`` is null for messages that decode; ``partitions`` counts the partitions the
-    outcome occurs in, with the first and last offset seen overall.
+    ``error`` is null for messages that decode; the offsets are the first and last with that outcome.
     """
     records = topic_records(spark, folder, topic=None).select("key", "value", "topic", "partition", "offset")
     decoded = decode_messages(records, strict=False)
-    return decoded.groupBy("topic", "error").agg(
-        F.count(F.lit(1)).alias("messages"), F.count_distinct("partition").alias("partitions"),
+    return decoded.groupBy("topic", "partition", "error").agg(
+        F.count(F.lit(1)).alias("messages"),
         F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"))
 
 
@@ -263,9 +262,8 @@ SELECT topic, "partition", "offset",
 FROM f"""
 
 QUARANTINE_SUMMARY_SQL = f"""
-SELECT topic, error, count(*) AS messages, count(DISTINCT "partition") AS partitions,
-       min("offset") AS first_offset, max("offset") AS last_offset
-FROM ({_OUTCOMES_SQL}) GROUP BY 1, 2"""
+SELECT topic, "partition", error, count(*) AS messages, min("offset") AS first_offset, max("offset") AS last_offset
+FROM ({_OUTCOMES_SQL}) GROUP BY 1, 2, 3"""
 
 
 def _varint_hex_sql(n: str) -> str:

@@ -5,18 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that scans as fewer partitions than the session can run at once.
+def read_table(spark: SparkSession, folder: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Read table ``name`` stored as ``<folder>/<name>.parquet``.
 
-    A table stored as one large row group is read by a single task, leaving every later
-    row-wise step (decoding, parsing, formatting) on one core. Such an input is spread
-    round-robin over the default parallelism; an input that already splits into enough
-    partitions, as any large table does, is left as it is.
+    The scan is split as the files allow. Only with ``partitions`` are the rows spread round-robin, which
+    shuffles the whole table: worth it for a small table in one row group before costly row-wise steps.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+    table = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return table.repartition(partitions) if partitions else table

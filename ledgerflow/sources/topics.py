@@ -34,7 +34,10 @@ FOLDER_RECORD = T.StructType([f for f in TOPIC_RECORD.fields if f.name != "topic
 
 # Caller options override these defaults one by one.
 KAFKA_PRODUCER_DEFAULTS = {"kafka.bootstrap.servers": "localhost:9092", "kafka.acks": "all"}
-KAFKA_CONSUMER_DEFAULTS = {"kafka.bootstrap.servers": "localhost:9092", "startingOffsets": "latest"}
+KAFKA_CONSUMER_DEFAULTS = {"kafka.bootstrap.servers": "localhost:9092", "startingOffsets": "latest", "includeHeaders": "true"}
+
+# File streams ignore files much older than the newest one. A topic must take every file, whatever its date.
+ANY_FILE_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -94,11 +97,17 @@ def replay_records(records: DataFrame, folder: str, segments: int = 1) -> None:
      .write.mode("append").partitionBy("topic").parquet(folder))
 
 
+def broker_records(messages: DataFrame) -> DataFrame:
+    """Messages as Spark's Kafka source names them, in the columns that a folder topic has."""
+    return messages.select("key", "value", "partition", "offset", "timestamp", F.col("timestampType").alias("timestamp_type"),
+                           "headers", "topic")
+
+
 def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
     """Everything published to the topic so far, as a table."""
     if topic.folder is None:
-        return (spark.read.format("kafka").options(**{**KAFKA_CONSUMER_DEFAULTS, **topic.options})
-                .option("subscribe", topic.name).option("startingOffsets", "earliest").load())
+        return broker_records(spark.read.format("kafka").options(**{**KAFKA_CONSUMER_DEFAULTS, **topic.options})
+                              .option("subscribe", topic.name).option("startingOffsets", "earliest").load())
     return (spark.read.schema(FOLDER_RECORD).option("recursiveFileLookup", "true").parquet(topic.path)
             .withColumn("topic", F.lit(topic.name)))
 
@@ -110,9 +119,9 @@ def subscribe(spark: SparkSession, topic: Topic, max_files_per_trigger: int | No
     are skipped); a folder topic is read from its first file.
     """
     if topic.folder is None:
-        return (spark.readStream.format("kafka").options(**{**KAFKA_CONSUMER_DEFAULTS, **topic.options})
-                .option("subscribe", topic.name).load())
-    reader = spark.readStream.schema(FOLDER_RECORD).option("recursiveFileLookup", "true")
+        return broker_records(spark.readStream.format("kafka").options(**{**KAFKA_CONSUMER_DEFAULTS, **topic.options})
+                              .option("subscribe", topic.name).load())
+    reader = spark.readStream.schema(FOLDER_RECORD).option("recursiveFileLookup", "true").option("maxFileAge", ANY_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(topic.path).withColumn("topic", F.lit(topic.name))

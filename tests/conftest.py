@@ -2,6 +2,10 @@ import os
 
 import pytest
 
+# Python workers import the library too.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [os.path.dirname(os.path.dirname(os.path.abspath(__file__))),
+                                                         os.environ.get("PYTHONPATH")]))
+
 from ledgerflow.session import build_session
 
 

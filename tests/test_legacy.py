@@ -50,3 +50,20 @@ def test_lost_snapshot_and_bad_deltas(spark):
     flagged = {(r.line_no, r.in_replay) for r in delta_mismatches(_numbered(spark)).collect()}
     assert (7, False) in flagged and (9, True) in flagged
     assert all(line not in {i for i, _ in flagged} for line in (2, 3, 4, 5, 6, 11))
+
+
+def _made_up(spark, lines):
+    df = spark.createDataFrame([("r.csv", i + 1, line) for i, line in enumerate(lines)], "file_path string, line_no long, line string")
+    return number_snapshots(parse_report_lines(df))
+
+
+def test_rounding_of_a_large_refund_is_not_an_error(spark):
+    """900.004 falls to 1.004: the printed delta comes from the exact totals."""
+    report = _made_up(spark, ["7,a,900.00,100.00 ", "14,a,1.00,-89541.83 ", "21,a,5.00,80.00 ", "28,a,9.00,1"])
+    assert delta_mismatches(report).count() == 0
+    assert lost_snapshots(report).count() == 0
+
+
+def test_long_gap_is_reported(spark):
+    report = _made_up(spark, ["7,a,9.00,100.00 ", "107,a,9.00,0.00 "])
+    assert [(r.counter_step, r.lost_snapshots) for r in lost_snapshots(report).collect()] == [(100, 12)]

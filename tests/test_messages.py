@@ -115,3 +115,20 @@ def test_long_strings_use_multi_byte_lengths(spark):
         assert bytes(r.value) == _avro(r.distributor_id, r.pos_id, r.v)
         assert (r.distributor_id, r.pos_id, r.decode_error) == (r["distributor_id"], r["pos_id"], None)
         assert struct.pack("<d", r.amount) == struct.pack("<d", r.v)
+
+
+def _datum(first_length: bytes, key: bytes = b"k") -> bytes:
+    return first_length + key + b"\x02p" + struct.pack("<d", 1.5)
+
+
+@pytest.mark.parametrize("length", [b"\x02", b"\x82\x00", b"\x82\x80\x80\x80\x80\x00", b"\x82" + b"\x80" * 8 + b"\x00"])
+def test_lengths_may_use_up_to_ten_bytes(spark, length):
+    row = decode_messages(spark.createDataFrame([(None, bytearray(_datum(length)))], "key binary, value binary"), strict=False).first()
+    assert (row.error, row.distributor_id, row.value) == (None, "k", 1.5)
+
+
+def test_strict_decoding_fails_whatever_is_read(spark):
+    bad = spark.createDataFrame([(None, None, 1)], "key binary, value binary, offset long")
+    for read in (lambda df: df.count(), lambda df: df.select("offset").collect()):
+        with pytest.raises(Exception, match="undecodable message"):
+            read(decode_messages(bad))

@@ -1,10 +1,14 @@
 """Topics in folders and table reading."""
 
+import glob
+import os
+import time
+
 from pyspark.sql import functions as F
 
 from ledgerflow.session import new_work_dir
-from ledgerflow.sources.tables import spread
-from ledgerflow.sources.topics import Topic, publish, read_topic
+from ledgerflow.sources.tables import read_table
+from ledgerflow.sources.topics import FOLDER_RECORD, Topic, broker_records, publish, read_topic, subscribe
 
 
 def _messages(spark, n):
@@ -23,9 +27,37 @@ def test_segment_is_published_once(spark):
     assert got.where(F.col("topic") == "t").count() == 10
 
 
-def test_spread_only_touches_under_split_inputs(spark):
-    target = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == target
-    wide = spark.range(0, 1000, numPartitions=target * 2)
-    assert spread(wide).rdd.getNumPartitions() == target * 2
+def test_old_dated_files_are_read(spark, tmp_path):
+    """A file much older than the newest one is still part of the topic's stream."""
+    topic = Topic("t", str(tmp_path / "topics"))
+    publish(_messages(spark, 5), topic)
+
+    def consume():
+        stream = subscribe(spark, topic).select("value")
+        query = (stream.writeStream.format("parquet").option("path", str(tmp_path / "out"))
+                 .option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start())
+        query.awaitTermination()
+        return spark.read.parquet(str(tmp_path / "out")).count()
+
+    assert consume() == 5
+    before = set(glob.glob(f"{topic.path}/*.parquet"))
+    publish(_messages(spark, 3), topic)
+    month_ago = time.time() - 30 * 86400
+    for path in set(glob.glob(f"{topic.path}/*.parquet")) - before:
+        os.utime(path, (month_ago, month_ago))
+    assert consume() == 8
+
+
+def test_broker_records_have_the_columns_of_a_folder_topic(spark):
+    """Columns as Spark's Kafka source names them; no broker is needed."""
+    kafka = spark.sql("""SELECT CAST('k' AS BINARY) AS key, CAST('v' AS BINARY) AS value, 't' AS topic, 0 AS partition, 5L AS offset,
+                         current_timestamp() AS timestamp, 1 AS timestampType,
+                         array(struct('file_path' AS key, CAST('a.csv' AS BINARY) AS value)) AS headers""")
+    assert set(broker_records(kafka).columns) == {*FOLDER_RECORD.fieldNames(), "topic"}
+    assert broker_records(kafka).first().timestamp_type == 1
+
+
+def test_tables_are_shuffled_only_on_request(spark, tmp_path):
+    spark.range(100).coalesce(1).write.parquet(str(tmp_path / "t.parquet"))
+    assert read_table(spark, str(tmp_path), "t").rdd.getNumPartitions() == 1
+    assert read_table(spark, str(tmp_path), "t", partitions=3).rdd.getNumPartitions() == 3
