@@ -116,8 +116,8 @@ def latest_totals(batched: DataFrame, key: str = KEY, amount: str = AMOUNT,
     """
     end = batched.agg(F.max(batch_col)).scalar()
     in_last = F.when(F.col(batch_col) == end, F.col(amount))
-    agg = batched.groupBy(key).agg(F.sum(amount).alias("total"),
-                                   F.coalesce(F.sum(in_last), F.lit(0.0)).alias("_last_sum"))
+    agg = batched.withColumn("_in_last", in_last).groupBy(key).agg(
+        F.sum(amount).alias("total"), F.coalesce(F.sum("_in_last"), F.lit(0.0)).alias("_last_sum"))
     total = F.col("total")
     divisor = F.when(total == 0, F.lit(1.0)).otherwise(total)
     return agg.select(F.col(key), end.alias(batch_col), total,
