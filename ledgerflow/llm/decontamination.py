@@ -36,7 +36,7 @@ SPREAD = 4
 CHUNK = 1 << 21
 SLOTS = 1 << 24
 NEAR = 64
-GRAM = 4
+PAIRS = 4096
 
 _random = np.random.default_rng(6)
 MOVES = _random.integers(0, 2, (STEPS, 256), dtype=np.uint8)
@@ -144,34 +144,59 @@ def _probe(table: DataFrame, known: np.ndarray) -> DataFrame:
     return table.select(*ROW, "text").mapInPandas(run, "part int, row_id long, place long, key long")
 
 
-def edits_inside(item: bytes, window: bytes) -> tuple[int, int]:
-    """Smallest edit distance between ``item`` and any part of ``window``, and where that part ends.
+def edits_inside(items: list[bytes], windows: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For each item, its smallest edit distance to any part of its window, and where the first such part ends.
 
-    Bit-parallel dynamic programming: one big integer holds a whole column of the distance table.
+    Bit-parallel dynamic programming: 64 rows of the distance table per machine word, all pairs of a call side by side.
     """
-    if (exact := window.find(item)) >= 0:
-        return 0, exact + len(item)
-    places: dict[int, int] = {}
-    for i, byte in enumerate(item):
-        places[byte] = places.get(byte, 0) | 1 << i
-    full, top = (1 << len(item)) - 1, 1 << len(item) - 1
-    up, down, distance = full, 0, len(item)
-    best = distance, 0
-    for end, byte in enumerate(window, 1):
-        same = places.get(byte, 0)
-        diagonal = (((same & up) + up) ^ up) | same | down
-        right_up, right_down = down | ~(diagonal | up) & full, up & diagonal
-        distance += bool(right_up & top) - bool(right_down & top)
-        best = min(best, (distance, end))
-        right_up = right_up << 1 & full
-        up, down = (right_down << 1 | ~(diagonal | right_up)) & full, right_up & diagonal
-    return best
-
-
-def grams_shared(grams: list[bytes], window: bytes) -> int:
-    """How many of an item's byte runs also stand in the window. One edit spoils at most ``GRAM`` of them."""
-    here = {window[i:i + GRAM] for i in range(len(window) - GRAM + 1)}
-    return sum(map(here.__contains__, grams))
+    edits, ends = np.array([len(i) for i in items], np.int64), np.zeros(len(items), np.int64)
+    words = (edits + 63) // 64
+    for count in np.unique(words[words > 0]):
+        for group in _split(np.flatnonzero(words == count), PAIRS):
+            edits[group], ends[group] = _edits([items[i] for i in group], [windows[i] for i in group], int(count))
+    return edits, ends
+
+
+def _split(places: np.ndarray, size: int) -> list[np.ndarray]:
+    return [places[i:i + size] for i in range(0, len(places), size)]
+
+
+def _edits(items: list[bytes], windows: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray]:
+    """``edits_inside`` for items that all take the same number of machine words."""
+    known = {item: i for i, item in enumerate(dict.fromkeys(items))}
+    # Where each byte stands in each item, as bits; byte 256 fills up short windows and stands nowhere.
+    places = np.zeros((words, len(known), 257), np.uint64)
+    for item, i in known.items():
+        at = np.arange(len(item))
+        np.bitwise_or.at(places, (at >> 6, i, np.frombuffer(item, np.uint8)), np.uint64(1) << (at & 63).astype(np.uint64))
+    places = places.reshape(words, -1)
+    column = np.full((max(map(len, windows)), len(windows)), 256, np.int64)
+    for i, window in enumerate(windows):
+        column[:len(window), i] = np.frombuffer(window, np.uint8)
+    column += 257 * np.array([known[item] for item in items])
+    distance = np.array([len(item) for item in items], np.int64)
+    last = ((distance - 1) & 63).astype(np.uint64)
+    best, ends = distance.copy(), np.zeros(len(items), np.int64)
+    one, top = np.uint64(1), np.uint64(63)
+    up, down = np.full((words, len(items)), ~np.uint64(0)), np.zeros((words, len(items)), np.uint64)
+    for end, codes in enumerate(column, 1):
+        more = less = np.zeros(len(items), np.uint64)
+        for w in range(words):
+            same, u, d = places[w].take(codes), up[w], down[w]
+            level = same | d
+            same |= less
+            diagonal = (((same & u) + u) ^ u) | same
+            right_up, right_down = d | ~(diagonal | u), u & diagonal
+            if w == words - 1:
+                distance += ((right_up >> last) & one).view(np.int64) - ((right_down >> last) & one).view(np.int64)
+            carry_up, carry_down = right_up >> top, right_down >> top
+            right_up, right_down = right_up << one | more, right_down << one | less
+            up[w], down[w] = right_down | ~(level | right_up), right_up & level
+            more, less = carry_up, carry_down
+        better = distance < best
+        if better.any():
+            best[better], ends[better] = distance[better], end
+    return best, ends
 
 
 def find_items(table: DataFrame, items: DataFrame, max_edits: float = MAX_EDITS) -> DataFrame:
@@ -179,29 +204,26 @@ def find_items(table: DataFrame, items: DataFrame, max_edits: float = MAX_EDITS)
     keys = item_keys(items)
     hits = stored(_probe(table, _known(keys)), "walk-hits")
     windows = hits.join(keys, "key").select(*ROW, "item", "item_text", (F.col("place") - F.col("offset")).alias("start"))
-    windows = windows.groupBy(*ROW, "item", "item_text", F.floor(F.col("start") / NEAR).alias("near")).agg(F.min("start").alias("start"))
-    windows = windows.groupBy(*ROW).agg(F.collect_list(F.struct("item", "item_text", "start")).alias("windows"))
+    windows = windows.groupBy(*ROW, "item", "item_text", F.floor(F.col("start") / NEAR).alias("near")).agg(
+        F.min("start").alias("start"), F.max("start").alias("last"))
+    windows = windows.groupBy(*ROW).agg(F.collect_list(F.struct("item", "item_text", "start", "last")).alias("windows"))
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
+            pairs, wanted, parts = [], [], []
             for part, row, text, windows in zip(batch["part"], batch["row_id"], batch["text"], batch["windows"]):
-                data, best = normal(text), {}
-                grams: dict[int, list[bytes]] = {}
+                data = normal(text)
                 for w in windows:
-                    item, wanted, start = w["item"], bytes(w["item_text"]), w["start"]
-                    allowed = int(max_edits * len(wanted))
-                    begin = max(0, start - allowed)
-                    window = data[begin:start + NEAR + len(wanted) + allowed]
-                    if item not in grams:
-                        grams[item] = [wanted[i:i + GRAM] for i in range(len(wanted) - GRAM + 1)]
-                    if grams_shared(grams[item], window) < len(grams[item]) - GRAM * allowed:
-                        continue
-                    edits, end = edits_inside(wanted, window)
-                    if edits <= allowed:
-                        best[item] = min(best.get(item, (edits, begin + end)), (edits, begin + end))
-                out += [(part, row, item, edits, end) for item, (edits, end) in best.items()]
-            yield pd.DataFrame(out, columns=["part", "row_id", "item", "edits", "end"])
+                    item = bytes(w["item_text"])
+                    allowed = int(max_edits * len(item))
+                    begin = max(0, w["start"] - allowed)
+                    pairs.append((part, row, w["item"], begin, allowed))
+                    wanted.append(item)
+                    parts.append(data[begin:max(0, w["last"] + len(item) + allowed)])
+            edits, ends = edits_inside(wanted, parts)
+            found = pd.DataFrame(pairs, columns=["part", "row_id", "item", "begin", "allowed"]).assign(edits=edits, end=ends)
+            found = found[found["edits"] <= found["allowed"]].assign(end=found["begin"] + found["end"])
+            yield found.sort_values(["edits", "end"]).drop_duplicates([*ROW, "item"])[[*ROW, "item", "edits", "end"]]
 
     return table.select(*ROW, "text").join(windows, ROW).mapInPandas(check, "part int, row_id long, item long, edits int, end long")
 

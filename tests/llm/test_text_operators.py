@@ -79,8 +79,23 @@ def test_cut_is_minimal():
 
 
 def test_edit_distance_inside():
-    assert edits_inside(b"kitten", b"the sitting cat") == (2, 10)
-    assert edits_inside(b"abc", b"") == (3, 0)
+    def plain(item, window):
+        row = [0] * (len(window) + 1)
+        for i, a in enumerate(item, 1):
+            above, row = row, [i]
+            for j, b in enumerate(window, 1):
+                row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (a != b)))
+        return min(row), row.index(min(row))
+
+    rng = random.Random(3)
+    items, windows = [b"kitten", b"abc"], [b"the sitting cat", b""]
+    for size in (1, 5, 63, 64, 65, 128, 129, 200) * 8:
+        items.append(bytes(rng.choices(b"ab c\0", k=size)))
+        copy = bytes(c for c in items[-1] if rng.random() < 0.9)
+        windows.append(bytes(rng.choices(b"abz", k=rng.randrange(20))) + copy + bytes(rng.choices(b"abz", k=rng.randrange(20))))
+    edits, ends = edits_inside(items, windows)
+    assert (edits[0], ends[0], edits[1], ends[1]) == (2, 10, 3, 0)
+    assert [*zip(edits, ends)] == [plain(i, w) for i, w in zip(items, windows)]
 
 
 def test_edited_benchmark_items_are_found(spark, docs):
