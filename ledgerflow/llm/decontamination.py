@@ -33,7 +33,7 @@ STEPS = 40
 SAMPLED = 10
 KEYS = 4
 SPREAD = 4
-CHUNK = 1 << 21
+CHUNK = 1 << 19
 SLOTS = 1 << 24
 NEAR = 64
 PAIRS = 4096
