@@ -102,6 +102,20 @@ def running_totals(sums: DataFrame, end: Column | None = None, key: str = KEY,
                            delta_pct(F.col("total"), previous).alias("delta_pct"))
 
 
+def next_snapshot(previous: DataFrame, added: DataFrame, batch: int, key: str = KEY) -> DataFrame:
+    """The report of batch ``batch`` from the snapshot before it and the amounts (``batch_sum``) read since.
+
+    ``added`` may hold any number of rows per key. One aggregate gives the same totals as ``running_totals``.
+    """
+    none = F.lit(None).cast("double")
+    parts = previous.select(key, F.col("total").alias("_before"), none.alias("_new")).unionByName(
+        added.select(key, none.alias("_before"), F.col("batch_sum").alias("_new")))
+    both = parts.groupBy(key).agg(F.sum("_before").alias("_before"), F.sum("_new").alias("_new"))
+    total = F.coalesce(F.col("_before") + F.col("_new"), F.col("_before"), F.col("_new"))
+    return both.select(F.lit(batch).cast("long").alias(BATCH), key, total.alias("total"),
+                       delta_pct(total, F.coalesce(F.col("_before"), F.lit(0.0))).alias("delta_pct"))
+
+
 def final_totals(df: DataFrame, key: str = KEY, amount: str = AMOUNT) -> DataFrame:
     """Total and row count per key over the whole input, independent of batching."""
     return df.groupBy(key).agg(F.sum(amount).alias("total"), F.count(F.lit(1)).alias("rows"))

@@ -96,6 +96,21 @@ def transaction_log_lines(spark: SparkSession, folder: str) -> DataFrame:
                     transaction_log_line(F.col("epoch_s"), F.col(KEY), F.col(POS), F.col(AMOUNT)).alias("line"))
 
 
+def repeated_send_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How far repeated sends inflate each distributor's total.
+
+    Messages carry no transaction id, so every copy counts. Messages with the same key and value bytes are one send
+    and its repeats; without a key a message is never a repeat. Copies are counted before distributors are summed.
+    """
+    records = topic_records(spark, folder).select("key", "value", "partition", "offset", F.struct("key", "value").alias("send"))
+    sends = decode_messages(records).groupBy(KEY, "send").agg(
+        F.count(F.lit(1)).alias("copies"), F.sum(AMOUNT).alias("amount"), F.any_value(AMOUNT).alias("once"))
+    again = F.when(F.col("send.key").isNotNull(), F.col("copies") - 1).otherwise(F.lit(0).cast("long"))
+    return sends.withColumn("again", again).groupBy(KEY).agg(
+        F.sum("copies").alias("messages"), F.sum("amount").alias("total"), F.sum("again").alias("repeats"),
+        F.coalesce(F.sum(F.when(F.col("again") > 0, F.col("again") * F.col("once"))), F.lit(0.0)).alias("repeated_amount"))
+
+
 def format_report_text(spark: SparkSession, folder: str) -> DataFrame:
     """The 3-second report rendered as legacy text lines (two decimals, trailing space)."""
     return format_report(topic_running_totals(spark, folder))
@@ -184,6 +199,14 @@ FROM r"""
 TOPIC_FINAL_TOTALS_SQL = f"""
 SELECT distributor_id, sum(value) AS total, count(*) AS rows FROM ({TOPIC_TRANSACTIONS_SQL}) GROUP BY 1"""
 
+REPEATED_SEND_IMPACT_SQL = f"""
+WITH r AS (
+  SELECT "partition", "offset", key IS NOT NULL AND row_number() OVER (PARTITION BY key, value) > 1 AS again
+  FROM topic_records WHERE topic = 'pos-transactions')
+SELECT distributor_id, count(*) AS messages, sum(value) AS total, count(*) FILTER (WHERE again) AS repeats,
+       coalesce(sum(value) FILTER (WHERE again), 0) AS repeated_amount
+FROM ({TOPIC_TRANSACTIONS_SQL}) JOIN r USING ("partition", "offset") GROUP BY 1"""
+
 LATEST_DISTRIBUTOR_TOTALS_SQL = f"""
 WITH t AS ({TOPIC_BATCHES_SQL}), m AS (SELECT max(batch_id) AS last FROM t)
 SELECT distributor_id, (SELECT last FROM m) AS batch_id, sum(value) AS total,

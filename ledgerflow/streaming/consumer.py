@@ -95,9 +95,8 @@ def start_totals_stream(
                                     transaction_log_line(F.col("epoch_s"), F.col(KEY), F.col(POS),
                                                          F.col(AMOUNT)).alias("line"))
                 lines.drop(BATCH).write.mode("overwrite").parquet(f"{log_dir.rstrip('/')}/{BATCH}={batch_id}")
-            sums = (rows.groupBy(KEY).agg(F.sum(AMOUNT).alias("batch_sum"))
-                    .withColumn(BATCH, F.lit(batch_id).cast("long")))
-            advance_report(store, batch_id, sums, batch_id, batch_id)
+            amounts = rows.select(F.lit(batch_id).cast("long").alias(BATCH), KEY, F.col(AMOUNT).alias("batch_sum"))
+            advance_report(store, batch_id, amounts, batch_id, batch_id)
         finally:
             rows.unpersist()
         if on_batch_written is not None:

@@ -1,9 +1,9 @@
 """Advancing the dense report by one micro-batch.
 
 The report is the consumer's state: batch N's snapshot is batch N-1's snapshot plus the
-sums of the rows read since. Totals are a left fold of batch sums in batch order, done by
-the same ``running_totals`` operator as the table form, so a stream and a table given the
-same batches give the same doubles.
+sums of the rows read since. Totals are a left fold of batch sums in batch order, as in the
+table form, so a stream and a table given the same batches give the same doubles. A single
+batch takes one aggregate; a longer stretch is done by ``running_totals``.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.totals import running_totals
-from ledgerflow.schema import BATCH, KEY
+from ledgerflow.operators.totals import next_snapshot, running_totals
+from ledgerflow.schema import BATCH, KEY, REPORT
 from ledgerflow.streaming.store import ReportStore
 
 
@@ -20,7 +20,7 @@ def advance_report(store: ReportStore, epoch: int, sums: DataFrame, first: int,
     """Recompute report batches ``first..last`` and record the bounds after ``epoch``.
 
     ``first`` must be the first batch of its block. ``sums`` holds every (batch, key,
-    batch_sum) of batches ``first..last`` seen so far. The snapshot of batch ``first - 1``
+    batch_sum) of batches ``first..last`` seen so far, in one row or in parts. The snapshot of batch ``first - 1``
     seeds the totals; it lies in an earlier block, which is never written here, so running
     the same epoch again gives the same folders.
     """
@@ -29,13 +29,17 @@ def advance_report(store: ReportStore, epoch: int, sums: DataFrame, first: int,
         raise ValueError("a report rewrite must start at a block boundary")
     lo, hi = store.bounds(epoch - 1) if epoch > 0 else (None, None)
     if lo is not None and first - 1 >= lo:
-        seed = store.snapshot(first - 1).select(F.col(BATCH), KEY, F.col("total").alias("batch_sum"))
+        seed = store.snapshot(first - 1)
     else:
-        seed = spark.createDataFrame([], f"{BATCH} long, {KEY} string, batch_sum double")
-    merged = sums.groupBy(BATCH, KEY).agg(F.sum("batch_sum").alias("batch_sum"))
-    report = running_totals(seed.unionByName(merged), end=F.lit(last).cast("long"))
-    store.write(report.where(F.col(BATCH) >= first))
+        seed = spark.createDataFrame([], REPORT)
+    if first == last:
+        store.write(next_snapshot(seed, sums, last))
+    else:
+        merged = sums.groupBy(BATCH, KEY).agg(F.sum("batch_sum").alias("batch_sum"))
+        before = seed.select(BATCH, KEY, F.col("total").alias("batch_sum"))
+        report = running_totals(before.unionByName(merged), end=F.lit(last).cast("long"))
+        store.write(report.where(F.col(BATCH) >= first))
     new_lo = first if lo is None else min(lo, first)
     new_hi = last if hi is None else max(hi, last)
-    has_rows = lo is not None or merged.limit(1).count() > 0
+    has_rows = lo is not None or not sums.isEmpty()
     store.save_bounds(epoch, new_lo if has_rows else None, new_hi if has_rows else None)
