@@ -1,15 +1,13 @@
 """Benchmark items inside documents, found even where a copy was edited.
 
-The CGK embedding walks through a string at random: at each step it writes the byte at its place, and a random bit that
-depends on the step and the byte says whether it moves on. Two strings with a small edit distance mostly write the
-same bytes, since after an edit the walks soon fall into step again; so edit distance becomes Hamming distance.
-Bit sampling then makes keys from a few of the written bytes. An item is walked from several places, and each
-walk gives several keys; a copy is found if one of them all survives, which brings recall near one for copies with the
-edits that the final check allows.
+A copy keeps many short runs of the item's bytes, and keeps them in order: the distance between a run's place in the document
+and its place in the item changes only by the bytes inserted or dropped before it. So every run of ``GRAM`` bytes of a
+document is looked up among those of the items, and each match votes for an item and a diagonal, which is that distance.
+Where neighbouring diagonals collect enough votes, the exact edit distance between the item and the best part of the
+document there decides.
 
-Walks start at words that are lowest by hash among ``SPREAD`` neighbours, in items and documents alike, so both start
-at the same words without knowing of each other. A shared key places an item-sized window on the document,
-and the exact edit distance between the item and the best part of that window decides.
+The number of votes asked for follows from the item's length and the edits allowed. It lies so far below what a copy with
+that many edits at random places keeps on average that about one such copy in a hundred is missed, whatever the item's length. Runs start at any byte, so scripts without spaces are searched like others.
 
 Both sides are compared in lower case with single spaces. Defined results: null and empty texts match nothing; items
 shorter than ``MIN_ITEM`` bytes are no evidence and are skipped; repeated rows are each reported; empty tables give an empty result.
@@ -18,6 +16,8 @@ shorter than ``MIN_ITEM`` bytes are no evidence and are skipped; repeated rows a
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -29,119 +29,118 @@ from ledgerflow.llm.repeats import ROW, numbered
 
 MAX_EDITS = 0.2
 MIN_ITEM = 40
-STEPS = 40
-SAMPLED = 10
-KEYS = 4
-SPREAD = 4
-CHUNK = 1 << 19
-SLOTS = 1 << 24
-NEAR = 64
+GRAM = 6
+SLOT_BITS = 20
+BAND_BITS = 5
+ITEM_BITS = 40
+CHUNK = 1 << 18
+VOTES = 1 << 23
+# Bytes of item text that are searched side by side, and in one pass over the documents.
+PACK = 1 << 18
+PASS = 1 << 22
 PAIRS = 4096
 
-_random = np.random.default_rng(6)
-MOVES = _random.integers(0, 2, (STEPS, 256), dtype=np.uint8)
-MOVES[:, 0] = 0
-CODES = _random.integers(0, 1 << 63, (KEYS, STEPS, 256), dtype=np.uint64)
-SAMPLES = [set(_random.choice(STEPS, SAMPLED, replace=False).tolist()) for _ in range(KEYS)]
-WORDS = _random.integers(1, 1 << 63, (4, 256), dtype=np.uint64)
 
+class Pack(NamedTuple):
+    """Items with an index of their runs: ``votes[first[s]:first[s + 1]]`` are the runs in slot ``s``."""
 
-def normal(text: str | None) -> bytes:
-    return " ".join((text or "").lower().split()).encode()
+    ids: np.ndarray
+    texts: list[bytes]
+    allowed: np.ndarray
+    needed: np.ndarray
+    first: np.ndarray
+    votes: np.ndarray
+    longest: int
 
 
-def walk_starts(data: np.ndarray) -> np.ndarray:
-    """Word starts that are lowest by hash among some ``SPREAD`` words in a row. ``data`` ends with spare zeros."""
-    starts = np.flatnonzero((data[1:] > 32) & (data[:-1] <= 32)) + 1
-    if len(data) and data[0] > 32:
-        starts = np.concatenate([[0], starts])
-    if len(starts) <= SPREAD:
-        return starts
-    rank = WORDS[0][data[starts]]
-    for i in (1, 2, 3):
-        rank = rank ^ WORDS[i][data[starts + i]]
-    groups = np.lib.stride_tricks.sliding_window_view(rank, SPREAD)
-    lowest = groups[:, 0].copy()
-    for i in range(1, SPREAD):
-        np.minimum(lowest, groups[:, i], out=lowest)
-    chosen = np.zeros(len(starts), bool)
-    for i in range(SPREAD):
-        chosen[i:len(lowest) + i] |= groups[:, i] == lowest
-    return starts[chosen]
-
-
-def walk(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the walks from all starts (one row per key number), and the place where each walk ended."""
-    at, keys = starts.copy(), np.zeros((KEYS, len(starts)), np.uint64)
-    for step in range(STEPS):
-        written = data[at]
-        for k in range(KEYS):
-            if step in SAMPLES[k]:
-                keys[k] += CODES[k, step][written]
-        at += MOVES[step][written]
-    return keys, at
-
-
-def item_keys(items: DataFrame, item_id: str = "item_id", text: str = "text") -> DataFrame:
-    """Keys of every item: the item, its normalised text, and where in it the walk began."""
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for item, value in zip(batch["item"], batch["text"]):
-                data = normal(value)
-                if len(data) >= MIN_ITEM:
-                    padded = np.frombuffer(data + bytes(STEPS + 4), np.uint8)
-                    starts = walk_starts(padded)
-                    keys, ends = walk(padded, starts)
-                    inside = (ends < len(data)) | (starts == 0)
-                    for k in range(KEYS):
-                        yield pd.DataFrame({"item": item, "item_text": data, "key": (keys[k] + np.uint64(k)).view(np.int64), "offset": starts})[inside]
-
-    table = items.select(F.col(item_id).cast("long").alias("item"), F.col(text).alias("text")).where("text is not null")
-    return stored(table.mapInPandas(cut, "item long, item_text binary, key long, offset long"), "item-keys")
-
-
-def _known(keys: DataFrame) -> np.ndarray:
-    """A table of ``SLOTS`` bits with a bit for every key; its size does not depend on the number of items."""
-    rows = keys.select(F.expr(f"pmod(key, {SLOTS})").alias("slot")).select(
-        F.expr("cast(slot div 8 as int)").alias("byte"), F.expr("shiftleft(1, cast(slot % 8 as int))").alias("bit"))
-    found = rows.groupBy("byte").agg(F.bit_or("bit").alias("bits")).toPandas()
-    table = np.zeros(SLOTS // 8, np.uint8)
-    table[found["byte"].to_numpy(np.int64)] = found["bits"].to_numpy(np.uint8)
-    return table
-
-
-def _probe(table: DataFrame, known: np.ndarray) -> DataFrame:
-    """Keys of the documents' walks that some item may have: part, row, place in the normalised text, key."""
-    shared = table.sparkSession.sparkContext.broadcast(known)
-
-    def probe(texts: list[tuple[int, int, bytes]]) -> pd.DataFrame:
-        data = np.frombuffer(b"\0".join(t for _, _, t in texts) + bytes(STEPS + 4), np.uint8)
-        begins = np.cumsum([0, *(len(t) + 1 for _, _, t in texts[:-1])])
-        starts = walk_starts(data)
-        out = []
-        for k, keys in enumerate(walk(data, starts)[0]):
-            keys = keys + np.uint64(k)
-            slot = (keys.view(np.int64) % SLOTS).astype(np.int64)
-            hit = np.flatnonzero(shared.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
-            owner = np.searchsorted(begins, starts[hit], side="right") - 1
-            out.append(pd.DataFrame({"part": np.array([t[0] for t in texts])[owner], "row_id": np.array([t[1] for t in texts])[owner],
-                                     "place": starts[hit] - begins[owner], "key": keys[hit].view(np.int64)}))
-        return pd.concat(out)
+def normal(text: str | None) -> bytes:
+    return " ".join((text or "").lower().split()).encode()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts, size = [], 0
-            for part, row, text in zip(batch["part"], batch["row_id"], batch["text"]):
-                texts.append((part, row, normal(text)))
-                size += len(texts[-1][2])
-                if size > CHUNK:
-                    yield probe(texts)
-                    texts, size = [], 0
-            if texts:
-                yield probe(texts)
 
-    return table.select(*ROW, "text").mapInPandas(run, "part int, row_id long, place long, key long")
+def gram_slots(data: np.ndarray) -> np.ndarray:
+    """A hash of the ``GRAM`` bytes from each place on."""
+    size = max(0, len(data) - GRAM + 1)
+    padded = np.concatenate([data, np.zeros(16, np.uint8)])
+    grams = np.empty((size + 7) // 8 * 8, np.uint64)
+    for i in range(8):
+        grams[i::8] = padded[i:i + len(grams)].view("<u8")
+    mixed = (grams[:size] << np.uint64(64 - 8 * GRAM)) * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def votes_needed(size: int, max_edits: float) -> int:
+    """Votes asked for before an item of ``size`` bytes is compared: what copies with all allowed edits keep, less their spread."""
+    kept = (size - GRAM + 1) * (1 - max_edits) ** GRAM
+    return max(2, int(kept - 2.5 * kept ** 0.5))
+
+
+def _pack(ids: list[int | None], texts: list[bytes], max_edits: float) -> Pack:
+    longest = max(map(len, texts))
+    slots = [gram_slots(np.frombuffer(t, np.uint8)) for t in texts]
+    votes = np.concatenate([(i << ITEM_BITS) + longest - np.arange(len(s)) for i, s in enumerate(slots)])
+    slots = np.concatenate(slots)
+    order = np.argsort(slots, kind="stable")
+    return Pack(np.array(ids, object), texts, np.array([int(max_edits * len(t)) for t in texts]),
+                np.array([votes_needed(len(t), max_edits) for t in texts]),
+                np.searchsorted(slots[order], np.arange((1 << SLOT_BITS) + 1)).astype(np.int32), votes[order], longest)
+
+
+def item_packs(items: list[tuple[int | None, str]], max_edits: float) -> list[Pack]:
+    """The items that are long enough, in packs of about ``PACK`` bytes."""
+    packs, ids, texts, size = [], [], [], 0
+    for item, text in items:
+        text = normal(text)
+        if len(text) < MIN_ITEM:
+            continue
+        ids.append(item)
+        texts.append(text)
+        size += len(text)
+        if size > PACK:
+            packs.append(_pack(ids, texts, max_edits))
+            ids, texts, size = [], [], 0
+    return packs + ([_pack(ids, texts, max_edits)] if texts else [])
+
+
+def candidates(slots: np.ndarray, pack: Pack) -> tuple[np.ndarray, np.ndarray]:
+    """Items with enough votes on neighbouring diagonals, and the lowest of these diagonals."""
+    begin = pack.first[slots]
+    count = pack.first[slots + 1] - begin
+    total = int(count.sum(dtype=np.int64))
+    overlap = 2 * pack.longest + (2 << BAND_BITS)
+    if total > VOTES and len(slots) > 4 * overlap:
+        half = len(slots) // 2
+        (a, b), (c, d) = candidates(slots[:half + overlap], pack), candidates(slots[half:], pack)
+        return np.concatenate([a, c]), np.concatenate([b, d + half])
+    at = np.flatnonzero(count)
+    begin, count = begin[at].astype(np.int64), count[at]
+    before = np.cumsum(count, dtype=np.int64) - count
+    votes = pack.votes[np.repeat(begin - before, count) + np.arange(total)] + np.repeat(at, count)
+    votes >>= BAND_BITS
+    votes.sort()
+    edges = np.flatnonzero(np.diff(votes, prepend=-1))
+    bands, sums = votes[edges], np.diff(edges, append=total)
+    # Two bands side by side, so that no copy is lost on the line between them.
+    both = sums.copy()
+    both[:-1] += sums[1:] * (np.diff(bands) == 1)
+    items = bands >> (ITEM_BITS - BAND_BITS)
+    good = both >= pack.needed[items]
+    return items[good], ((bands[good] << BAND_BITS) & ((1 << ITEM_BITS) - 1)) - pack.longest
+
+
+def search(texts: list[bytes], pack: Pack) -> Iterator[tuple[int, int | None, int, int, bytes, bytes]]:
+    """Pairs to compare: number of the text, item, where the window begins in the text, allowed edits, item text, window."""
+    begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
+    items, starts = candidates(gram_slots(np.frombuffer(b"\0".join(texts), np.uint8)), pack)
+    low = starts - pack.allowed[items]
+    high = starts + (2 << BAND_BITS) + np.array([len(t) for t in pack.texts])[items] + pack.allowed[items]
+    first, last = np.searchsorted(begins, low, side="right") - 1, np.searchsorted(begins, high)
+    for item, a, b, i, j in zip(items.tolist(), low.tolist(), high.tolist(), first.tolist(), last.tolist()):
+        wanted, allowed = pack.texts[item], int(pack.allowed[item])
+        for text in range(max(0, i), min(j, len(texts))):
+            begin = max(0, a - int(begins[text]))
+            window = texts[text][begin:max(0, b - int(begins[text]))]
+            if len(window) >= len(wanted) - allowed:
+                yield text, pack.ids[item], begin, allowed, wanted, window
 
 
 def edits_inside(items: list[bytes], windows: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -199,33 +198,54 @@ def _edits(items: list[bytes], windows: list[bytes], words: int) -> tuple[np.nda
     return best, ends
 
 
-def find_items(table: DataFrame, items: DataFrame, max_edits: float = MAX_EDITS) -> DataFrame:
-    """Items in the texts of a ``numbered`` table: part, row, item, edit distance, and end in the normalised text."""
-    keys = item_keys(items)
-    hits = stored(_probe(table, _known(keys)), "walk-hits")
-    windows = hits.join(keys, "key").select(*ROW, "item", "item_text", (F.col("place") - F.col("offset")).alias("start"))
-    windows = windows.groupBy(*ROW, "item", "item_text", F.floor(F.col("start") / NEAR).alias("near")).agg(
-        F.min("start").alias("start"), F.max("start").alias("last"))
-    windows = windows.groupBy(*ROW).agg(F.collect_list(F.struct("item", "item_text", "start", "last")).alias("windows"))
-
-    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def compare(pairs: list[tuple]) -> pd.DataFrame:
+    """The best place of each item in each row, where the edits are within those allowed."""
+    found = pd.DataFrame([p[:5] for p in pairs], columns=[*ROW, "item", "begin", "allowed"])
+    found["edits"], found["end"] = edits_inside([p[5] for p in pairs], [p[6] for p in pairs])
+    found = found[found["edits"] <= found["allowed"]].assign(end=found["begin"] + found["end"])
+    return found.sort_values(["edits", "end"]).drop_duplicates([*ROW, "item"])[[*ROW, "item", "edits", "end"]]
+
+
+def _find(table: DataFrame, packs: list[Pack]) -> DataFrame:
+    shared = table.sparkSession.sparkContext.broadcast(packs)
+
+    def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list[tuple[int, int]], list[bytes]]]:
+        rows, texts, size = [], [], 0
         for batch in batches:
-            pairs, wanted, parts = [], [], []
-            for part, row, text, windows in zip(batch["part"], batch["row_id"], batch["text"], batch["windows"]):
-                data = normal(text)
-                for w in windows:
-                    item = bytes(w["item_text"])
-                    allowed = int(max_edits * len(item))
-                    begin = max(0, w["start"] - allowed)
-                    pairs.append((part, row, w["item"], begin, allowed))
-                    wanted.append(item)
-                    parts.append(data[begin:max(0, w["last"] + len(item) + allowed)])
-            edits, ends = edits_inside(wanted, parts)
-            found = pd.DataFrame(pairs, columns=["part", "row_id", "item", "begin", "allowed"]).assign(edits=edits, end=ends)
-            found = found[found["edits"] <= found["allowed"]].assign(end=found["begin"] + found["end"])
-            yield found.sort_values(["edits", "end"]).drop_duplicates([*ROW, "item"])[[*ROW, "item", "edits", "end"]]
-
-    return table.select(*ROW, "text").join(windows, ROW).mapInPandas(check, "part int, row_id long, item long, edits int, end long")
+            for part, row, text in zip(batch["part"], batch["row_id"], batch["text"]):
+                rows.append((part, row))
+                texts.append(normal(text))
+                size += len(texts[-1])
+                if size > CHUNK:
+                    yield rows, texts
+                    rows, texts, size = [], [], 0
+        if texts:
+            yield rows, texts
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Comparing many pairs side by side is much cheaper, so they are gathered over several chunks.
+        pairs = []
+        for rows, texts in chunks(batches):
+            pairs += [(*rows[text], *rest) for pack in shared.value for text, *rest in search(texts, pack)]
+            if len(pairs) > 4 * PAIRS:
+                yield compare(pairs)
+                pairs = []
+        if pairs:
+            yield compare(pairs)
+
+    return table.select(*ROW, "text").mapInPandas(run, "part int, row_id long, item long, edits int, end long")
+
+
+def find_items(table: DataFrame, items: DataFrame, max_edits: float = MAX_EDITS) -> DataFrame:
+    """Items in the texts of a ``numbered`` table: part, row, item, edit distance, and end in the normalised text.
+
+    The items are held in memory ``PASS`` bytes at a time, with one pass over the documents for each such share.
+    """
+    wanted = items.select(F.col("item_id").cast("long").alias("item"), "text").where("text is not null").distinct()
+    passes = (wanted.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PASS + 1
+    shares = [wanted.where(F.expr(f"pmod(xxhash64(item), {passes}) = {i}")).collect() for i in range(passes)]
+    found = reduce(DataFrame.unionAll, [_find(table, item_packs(share, max_edits)) for share in shares])
+    return stored(found, "found-items")
 
 
 def _packed(docs: DataFrame, text: str) -> DataFrame:

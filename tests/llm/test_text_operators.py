@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from ledgerflow.llm.decontamination import _packed, drop_contaminated, edits_inside, find_items
+from ledgerflow.llm.decontamination import MAX_EDITS, _packed, drop_contaminated, edits_inside, find_items
 from ledgerflow.llm.html_text import content_side, main_text
 from ledgerflow.llm.licenses import scan_licenses
 from ledgerflow.llm.quality import judge, keep_good
@@ -115,6 +115,26 @@ def test_edited_benchmark_items_are_found(spark, docs):
     assert drop_contaminated(docs(texts), items.limit(0)).count() == len(texts)
 
 
+def edited(text, edits, rng):
+    """``text`` with some characters replaced, inserted or dropped at random places."""
+    copy = list(text)
+    for _ in range(edits):
+        at = rng.randrange(len(copy))
+        copy[at:at + rng.randrange(2)] = rng.choice(["", "q", "x", "z"])
+    return "".join(copy)
+
+
+@pytest.mark.parametrize("size", [40, 60, 100, 250])
+def test_copies_with_all_allowed_edits_are_found(spark, docs, size):
+    rng = random.Random(size)
+    texts = [prose(i, 80)[:size - 1] + "." for i in range(200)]
+    items = spark.createDataFrame([*enumerate(texts)], "item_id long, text string")
+    copies = [f"{prose(1000 + i)} {edited(t, int(MAX_EDITS * size), rng)} {prose(2000 + i)}" for i, t in enumerate(texts)]
+    table = _packed(docs(copies), "text")
+    found = {(r.row.doc_id, r.item) for r in table.join(find_items(table, items), ["part", "row_id"]).collect()}
+    assert all(d == i for d, i in found) and len(found) >= 196
+
+
 def test_pieces_cover_the_text(docs):
     texts = [None, "", " a  b\n", "Größe 日本 \U0001F600 \x01", prose(1)]
     found = {r.row.doc_id: r for r in encode(docs(texts), os.path.join(os.environ["TOKENIZER_DIR"], MODEL)).collect()}
