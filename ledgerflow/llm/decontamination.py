@@ -10,7 +10,8 @@ The number of votes asked for follows from the item's length and the edits allow
 that many edits at random places keeps on average that about one such copy in a hundred is missed, whatever the item's length. Runs start at any byte, so scripts without spaces are searched like others.
 
 Both sides are compared in lower case with single spaces. Defined results: null and empty texts match nothing; items
-shorter than ``MIN_ITEM`` bytes are no evidence and are skipped; repeated rows are each reported; empty tables give an empty result.
+shorter than ``MIN_EDITED`` bytes are found as exact copies only, since a few edits turn them into other sentences; those shorter
+than ``MIN_ITEM`` bytes, about one word, are no evidence and are skipped; repeated rows are each reported; empty tables give an empty result.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ from ledgerflow.llm.common import read_corpus, stored
 from ledgerflow.llm.repeats import ROW, numbered
 
 MAX_EDITS = 0.2
-MIN_ITEM = 40
+MIN_ITEM = 8
+MIN_EDITED = 40
 GRAM = 6
 SLOT_BITS = 20
 BAND_BITS = 5
@@ -68,8 +70,14 @@ def gram_slots(data: np.ndarray) -> np.ndarray:
     return (mixed >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
+def edits_allowed(size: int, max_edits: float) -> int:
+    return int(max_edits * size) if size >= MIN_EDITED else 0
+
+
 def votes_needed(size: int, max_edits: float) -> int:
     """Votes asked for before an item of ``size`` bytes is compared: what copies with all allowed edits keep, less their spread."""
+    if not edits_allowed(size, max_edits):
+        return size - GRAM + 1
     kept = (size - GRAM + 1) * (1 - max_edits) ** GRAM
     return max(2, int(kept - 2.5 * kept ** 0.5))
 
@@ -80,7 +88,7 @@ def _pack(ids: list[int | None], texts: list[bytes], max_edits: float) -> Pack:
     votes = np.concatenate([(i << ITEM_BITS) + longest - np.arange(len(s)) for i, s in enumerate(slots)])
     slots = np.concatenate(slots)
     order = np.argsort(slots, kind="stable")
-    return Pack(np.array(ids, object), texts, np.array([int(max_edits * len(t)) for t in texts]),
+    return Pack(np.array(ids, object), texts, np.array([edits_allowed(len(t), max_edits) for t in texts]),
                 np.array([votes_needed(len(t), max_edits) for t in texts]),
                 np.searchsorted(slots[order], np.arange((1 << SLOT_BITS) + 1)).astype(np.int32), votes[order], longest)
 

@@ -135,6 +135,23 @@ def test_copies_with_all_allowed_edits_are_found(spark, docs, size):
     assert all(d == i for d, i in found) and len(found) >= 196
 
 
+def test_items_without_spaces_are_found_inside_lines(spark, docs):
+    # Made-up strings of Chinese characters.
+    rng = random.Random(5)
+    texts = ["".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(20)) for _ in range(60)]
+    items = spark.createDataFrame([*enumerate(texts[:20])], "item_id long, text string")
+    inside = [texts[20 + i] + texts[i] + texts[40 + i] for i in range(20)]
+    assert drop_contaminated(docs(inside + texts[20:]), items).count() == 40
+
+
+def test_exact_copies_of_short_items_are_found(spark, docs):
+    texts = ["What is 2 + 2?", "Name the capital of France.", "\u4f60\u597d\u5417\uff1f"]
+    items = spark.createDataFrame([*enumerate(texts)], "item_id long, text string")
+    near = ["What is 3 + 2?", "Name the capital of Greece.", "\u4f60\u597d"]
+    inside = [f"{prose(i)}{t.upper()}{prose(9 + i)}" for i, t in enumerate(texts)]
+    assert [r.text for r in drop_contaminated(docs(near + inside + texts), items).orderBy("doc_id").collect()] == near
+
+
 def test_pieces_cover_the_text(docs):
     texts = [None, "", " a  b\n", "Größe 日本 \U0001F600 \x01", prose(1)]
     found = {r.row.doc_id: r for r in encode(docs(texts), os.path.join(os.environ["TOKENIZER_DIR"], MODEL)).collect()}
