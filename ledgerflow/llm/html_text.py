@@ -3,7 +3,8 @@
 A page is cut into blocks of text. A small linear classifier gives each block the cost of calling it content
 and the cost of calling it boilerplate; these become its edges to the two terminals. Blocks that follow each
 other, and blocks under the same parent, are joined by smoothness edges that are stronger the closer the
-blocks stand in the document tree. The minimum cut, found by maximum flow, is the cheapest labelling: a short
+blocks stand in the document tree. Names and forms mark boilerplate only where they don't wrap the page's own text,
+as a layout named after its sidebar does. The minimum cut, found by maximum flow, is the cheapest labelling: a short
 line amid an article stays with it, and one long sentence in a menu goes with the menu.
 
 Defined results: a null or empty page, and one without content, has an empty text; broken markup, unclosed
@@ -40,12 +41,16 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                 "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 PLAIN_CONTENT = set("article main".split())
-PLAIN_BOILERPLATE = set("aside button dialog footer form header menu nav".split())
+PLAIN_BOILERPLATE = set("aside button dialog footer header menu nav".split())
 # Words in class, id and role names.
 CONTENT_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|entry|post|story|main)(?:$|[\s_-])", re.I)
 BOILERPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|header|menu|modal|nav\w*"
     r"|newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
+# Names of threads, which can be longer than the text they are about.
+THREAD_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|replies)(?:$|[\s_-])", re.I)
+# Share of a page's text from which on a named element or form counts as a wrapper.
+WRAPPED = 0.75
 
 # Evidence for content, in log-odds.
 WEIGHTS = {"bias": -1.0, "content": 4.0, "boilerplate": -9.0, "links": -4.0, "words": 0.6, "sentence": 0.5}
@@ -53,26 +58,57 @@ SMOOTHNESS = 2.0
 
 
 class Element:
-    """An open element: its name, parent, depth, and whether it or an ancestor marks content or boilerplate."""
+    """An open element: its name, parent, depth, marks, and how much text outside links it holds.
 
-    __slots__ = ("name", "parent", "depth", "content", "boilerplate", "link")
+    ``plain`` and ``named`` are its own marks of boilerplate; ``boilerplate`` says whether it or an ancestor has one.
+    """
+
+    __slots__ = ("name", "parent", "depth", "content", "plain", "named", "thread", "boilerplate", "link", "size")
 
     def __init__(self, name: str, attributes: str, parent: Element | None):
-        self.name, self.parent = name, parent
+        self.name, self.parent, self.size = name, parent, 0.0
         self.depth = parent.depth + 1 if parent else 0
         names = " ".join("".join(m) for m in NAMES.findall(attributes)) if "=" in attributes else ""
         inside = bool(parent and parent.content)
         self.content = inside or name in PLAIN_CONTENT or bool(names and CONTENT_NAMES.search(names))
-        plain = name in PLAIN_BOILERPLATE and not (name == "header" and inside)
-        self.boilerplate = bool(parent and parent.boilerplate) or plain or bool(
-            names and name not in ("html", "body") and BOILERPLATE_NAMES.search(names))
+        self.plain = name in PLAIN_BOILERPLATE and not (name == "header" and inside)
+        self.named = name == "form" or bool(names and name not in ("html", "body") and BOILERPLATE_NAMES.search(names))
+        self.thread = self.named and bool(THREAD_NAMES.search(names))
+        self.boilerplate = self.plain or self.named or bool(parent and parent.boilerplate)
         self.link = name == "a" or bool(parent and parent.link)
 
 
+def unmark_wrappers(elements: list[Element], blocks: list[tuple[str, float, Element]]) -> None:
+    """Take the marks off forms and named elements that wrap the page's own text. Parents come first in ``elements``.
+
+    These are the ones around the largest article or main element, if that holds more than all text without a mark,
+    and the ones that hold nearly all text of the page.
+    """
+    if not any(e.named for e in elements):
+        return
+    unmarked = 0.0
+    for text, linked, element in blocks:
+        size = len(text) * (1 - linked)
+        element.size += size
+        unmarked += size * (not element.boilerplate)
+    for element in reversed(elements[1:]):
+        element.parent.size += element.size
+    largest = max((e for e in elements if e.name in PLAIN_CONTENT and not e.named), key=lambda e: (e.size, e.depth), default=None)
+    if largest and largest.size > unmarked:
+        while largest.parent:
+            largest = largest.parent
+            largest.named = False
+    for element in elements[1:]:
+        if element.named and not element.thread and element.size > WRAPPED * elements[0].size:
+            element.named = False
+        element.boilerplate = element.plain or element.named or element.parent.boilerplate
+
+
 def read_blocks(html: str) -> list[tuple[str, float, Element]]:
     """Blocks in page order: the text with white space joined, the share of it in links, and its element."""
     blocks, parts, linked, at = [], [], 0, 0
     here = home = Element("", "", None)
+    elements = [here]
 
     def close() -> None:
         nonlocal parts, linked
@@ -106,10 +142,12 @@ def read_blocks(html: str) -> list[tuple[str, float, Element]]:
                         here = up.parent
                     up = up.parent
             here = Element(name, tag[4] or "", here)
+            elements.append(here)
         if name in BLOCKS:
             home = here
     parts.append(html[at:])
     close()
+    unmark_wrappers(elements, blocks)
     return blocks
 
 

@@ -59,6 +59,20 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("before, after", [
+    ("<form id=aspnetForm>", "</form>"), ("<div class='layout has-sidebar'>", "</div>"),
+    ("<main><form><div class=with-menu>", "</div></form></main>")])
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_wrappers_keep_their_text(before, after, element):
+    text = prose(1, 100) + "."
+    page = (f"{before}<nav><a href=/>Home</a></nav><{element}><p>{text}</p></{element}><aside><p>Other things to read.</p></aside>"
+            f"<div class=newsletter><p>Get our letter every week.</p></div>{after}")
+    assert main_text(page) == text
+    thread = f"<div id=comments><p>{prose(2, 900)}.</p></div>"
+    assert main_text(f"<{element}><p>{text}</p></{element}>{thread}") == text
+    assert main_text(f"{before}<article><p>{text}</p></article>{after}{thread}") == text
+
+
 def test_cut_is_minimal():
     rng = random.Random(4)
     for _ in range(60):
