@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.common import read_corpus
 
-# Comments, elements without readable text, declarations, and tags with their name and attributes.
+# Comments, self-closing drawings, elements without readable text, declarations, and tags with their name and attributes.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
     r"|<(script|style|noscript|template|title|textarea|select|svg|iframe|object)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*+(?:>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*+)(?:>|\Z)", re.S | re.I)

@@ -53,6 +53,8 @@ def test_license_labels(docs):
     ("<title>T</title><nav><a href=/>Home</a></nav><div class=ad>Buy this great thing now, all of you.</div><article><h1>Title</h1>"
      "<p>A  first\nparagraph &amp; more of <b>the</b>\ntext.<p>Short.</article><div id=comments><p>Nice text, I liked it a lot.</div>"
      "<footer>&copy; all of us</footer>", "Title\nA first paragraph & more of the text.\nShort."),
+    ("<article><p>An icon <svg class='a>b' width=9 /> stands before this text.<p>And <svg><path d=''/>none</svg> one more is in this line.</article>",
+     "An icon stands before this text.\nAnd one more is in this line."),
     ("<article><p>It was cut off in the middle of a sentence", "It was cut off in the middle of a sentence"),
 ])
 def test_main_text(html, text):
