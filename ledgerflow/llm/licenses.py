@@ -4,7 +4,8 @@ Every run of ``GRAM`` words of a document is hashed and joined with the same run
 match at document word ``p`` and notice word ``q`` votes for the diagonal ``p - q``: the words of one copied
 notice all vote for the same diagonal, and inserted or dropped words only move it a little. Votes are
 counted per diagonal, neighbouring diagonals are merged, and a merged span counts as a notice when the
-matched runs cover enough of the notice's words. Fixed phrases are searched beside that.
+matched runs cover enough of the notice's words. Some words make another license of a notice, such as
+"NonCommercial"; a span counts only for notices that have the same ones. Fixed phrases are searched beside that.
 
 The notices are a constant of this module, so joining with them broadcasts a table of fixed size.
 
@@ -29,6 +30,11 @@ MIN_COVERED = 0.75
 # Phrases whose presence alone gives a label.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+# Words that change which license a notice grants, or whether it does, and what they stand for.
+TERMS = {"noncommercial": "nc", "non": "nc", "nc": "nc", "sharealike": "sa", "alike": "sa", "sa": "sa",
+         "noderivatives": "nd", "noderivs": "nd", "derivatives": "nd", "derivs": "nd", "nd": "nd",
+         "lesser": "lesser", "affero": "affero", "not": "not", "never": "not", "longer": "not"}
+
 # Label and wording of common notices: short statements, and the opening of longer license texts.
 NOTICES = [
     ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -42,8 +48,21 @@ NOTICES = [
     ("gpl", "This work is licensed under the GNU General Public License, version 3"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
             "General Public License as published by the Free Software Foundation"),
+    ("lgpl", "This work is licensed under the GNU Lesser General Public License, version 3"),
+    ("agpl", "This work is licensed under the GNU Affero General Public License, version 3"),
+    ("lgpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+             "Lesser General Public License as published by the Free Software Foundation"),
+    ("agpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+             "Affero General Public License as published by the Free Software Foundation"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
+    ("cc-by-nd", "Licensed under CC BY-ND 4.0"),
+    ("cc-by-nc-sa", "Licensed under CC BY-NC-SA 4.0"),
+    ("cc-by-nc-nd", "Licensed under CC BY-NC-ND 4.0"),
+    *((label, f"This work is licensed under a Creative Commons {name} 4.0 International License") for label, name in [
+        ("cc-by", "Attribution"), ("cc-by-nc", "Attribution-NonCommercial"), ("cc-by-sa", "Attribution-ShareAlike"),
+        ("cc-by-nd", "Attribution-NoDerivatives"), ("cc-by-nc-sa", "Attribution-NonCommercial-ShareAlike"),
+        ("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivatives")]),
 ]
 
 
@@ -56,30 +75,44 @@ def _grams(words: Column) -> Column:
     return F.transform(rolling(words, GRAM), lambda g: F.xxhash64(g))
 
 
+def term_places(words: Column) -> Column:
+    """The words of ``TERMS`` in a text, each with its place."""
+    found = F.transform(words, lambda w, i: F.when(w.isin(*TERMS), F.struct(i.alias("place"), w.alias("word"))))
+    return F.array_compact(found)
+
+
+def _same_terms(span: Column, places: Column) -> Column:
+    """Whether the document's words in a span have the terms of the span's notice, no more and no fewer."""
+    inside = F.filter(places, lambda p: p["place"].between(span["first_word"], span["last_word"]))
+    kinds = F.create_map(*[F.lit(x) for pair in TERMS.items() for x in pair])
+    return F.array_sort(F.array_distinct(F.transform(inside, lambda p: kinds[p["word"]]))) == span["terms"]
+
+
 def notice_positions(spark: SparkSession) -> DataFrame:
-    """One row per word run of the known notices: its hash, notice, place and the notice's length."""
-    rows = [(i, label, re.sub(r"[^0-9a-z]+", " ", text.lower()).split()) for i, (label, text) in enumerate(NOTICES)]
-    table = spark.createDataFrame(rows, "notice int, label string, words array<string>")
-    return table.select("notice", "label", F.size("words").alias("notice_words"),
+    """One row per word run of the known notices: its hash, notice, place, and the notice's length and terms."""
+    notices = [(label, re.sub(r"[^0-9a-z]+", " ", text.lower()).split()) for label, text in NOTICES]
+    rows = [(i, label, words, sorted({TERMS[w] for w in words if w in TERMS})) for i, (label, words) in enumerate(notices)]
+    table = spark.createDataFrame(rows, "notice int, label string, words array<string>, terms array<string>")
+    return table.select("notice", "label", "terms", F.size("words").alias("notice_words"),
                         F.posexplode(_grams(F.col("words"))).alias("notice_pos", "gram"))
 
 
 def notice_spans(docs: DataFrame, keys: list[str], words: str = "words") -> DataFrame:
-    """Spans of known notices: ``keys``, label, first and last word, and the covered share of the notice."""
+    """Spans that may be known notices: ``keys``, label, terms, first and last word, and the covered share of the notice."""
     grams = docs.select(*keys, F.posexplode(_grams(F.col(words))).alias("pos", "gram"))
     votes = grams.join(F.broadcast(notice_positions(docs.sparkSession)), "gram")
-    diagonals = votes.groupBy(*keys, "notice", "label", "notice_words", (F.col("pos") - F.col("notice_pos")).alias("diagonal")).agg(
+    diagonals = votes.groupBy(*keys, "notice", "label", "terms", "notice_words", (F.col("pos") - F.col("notice_pos")).alias("diagonal")).agg(
         F.collect_set("notice_pos").alias("places"), F.min("pos").alias("first"), F.max("pos").alias("last"))
     along = Window.partitionBy(*keys, "notice").orderBy("diagonal")
     merged = diagonals.withColumn("new", (F.col("diagonal") - F.lag("diagonal").over(along) > DIAGONAL_GAP).cast("int"))
     merged = merged.withColumn("span", F.sum(F.coalesce("new", F.lit(0))).over(along))
-    spans = merged.groupBy(*keys, "notice", "label", "notice_words", "span").agg(
+    spans = merged.groupBy(*keys, "notice", "label", "terms", "notice_words", "span").agg(
         F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"),
         F.min("first").alias("first_word"), (F.max("last") + GRAM - 1).alias("last_word"))
     covered = F.size(F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + GRAM - 1)))))
     return (spans.withColumn("covered", covered / F.col("notice_words"))
             .where((F.col("covered") >= MIN_COVERED) & (F.col("last_word") - F.col("first_word") < 2 * F.col("notice_words")))
-            .select(*keys, "label", "first_word", "last_word", "covered"))
+            .select(*keys, "label", "terms", "first_word", "last_word", "covered"))
 
 
 def _phrase_places(spaced: Column, phrase: str) -> tuple[Column, Column, Column]:
@@ -102,21 +135,22 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
                         license_words(F.col(text)).alias("words"))
     spans = notice_spans(keyed, ["doc_id", "text_hash"])
     labels = spans.groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).agg(
-        F.collect_set("label").alias("notice_labels"), F.max("covered").alias("covered"))
-    spaced = keyed.select("doc_id", "text_hash", F.size("words").cast("long").alias("n_words"),
+        F.collect_set(F.struct("label", "terms", "first_word", "last_word", "covered")).alias("spans"))
+    spaced = keyed.select("doc_id", "text_hash", term_places(F.col("words")).alias("terms"), F.size("words").cast("long").alias("n_words"),
                           F.concat(F.lit(" "), F.array_join("words", "  "), F.lit(" ")).alias("spaced"))
     places = [_phrase_places(F.col("spaced"), phrase) for phrase in PHRASES]
     base = spaced.select(
-        "doc_id", "text_hash", "n_words", sum((p[0] for p in places), F.lit(0).cast("long")).alias("n_base"),
+        "doc_id", "text_hash", "terms", "n_words", sum((p[0] for p in places), F.lit(0).cast("long")).alias("n_base"),
         F.least(*[p[1] for p in places]).alias("first_word"), F.greatest(*[p[2] for p in places]).alias("last_word"),
         F.array_compact(F.array(*[F.when(p[0] > 0, F.lit(label)) for p, label in zip(places, PHRASES.values())])).alias("base"))
     joined = base.join(labels, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left")
-    own = F.coalesce("notice_labels", F.array().cast("array<string>"))
+    joined = joined.withColumn("spans", F.filter("spans", lambda s: _same_terms(s, F.col("terms"))))
+    own = F.coalesce(F.array_distinct("spans.label"), F.array().cast("array<string>"))
     return joined.select(
         "doc_id", "n_words", "n_base", "first_word", "last_word",
         F.array_join(F.array_sort(F.array_distinct("base")), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_union("base", own)), ",").alias("labels"),
-        F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce("covered", F.lit(0.0))).alias("score"))
+        F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce(F.array_max("spans.covered"), F.lit(0.0))).alias("score"))
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,6 +48,17 @@ def test_license_labels(docs):
     assert scan_licenses(docs([])).count() == 0
 
 
+def test_inserted_words_change_the_license(docs):
+    creative = "This work is {}licensed under a Creative Commons {} 4.0 International License"
+    names = {"Attribution": "cc-by", "Attribution-NonCommercial": "cc-by-nc", "Attribution-Share Alike": "cc-by-sa",
+             "Attribution-NoDerivatives": "cc-by-nd", "Attribution-NonCommercial-ShareAlike": "cc-by-nc-sa",
+             "Attribution-Non-Commercial-NoDerivs": "cc-by-nc-nd"}
+    texts = [f"{prose(i)} {creative.format('', name)}. It is not for sale." for i, name in enumerate(names)]
+    found = {r.doc_id: r for r in scan_licenses(docs([*texts, creative.format("not ", "Attribution")])).collect()}
+    assert [found[i].labels for i in range(7)] == [*names.values(), ""]
+    assert found[1].score == 1 and found[6].score == 0
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("<p", ""), ("</p></div>", ""),
     ("<title>T</title><nav><a href=/>Home</a></nav><div class=ad>Buy this great thing now, all of you.</div><article><h1>Title</h1>"
