@@ -15,8 +15,10 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +36,7 @@ from ledgerflow.llm.common import read_corpus
 RANKS = "byte_bpe_multi_50k.tiktoken"
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 FIRST_CHARACTER = 0x100  # stands for byte 0; the characters that follow stand for the other bytes
-CACHED_PARTS = 300_000
+CACHED_PARTS = 1_000_000
 CACHED_CHARACTERS = 64
 BATCH = 256
 
@@ -105,8 +107,9 @@ class ByteEncoder:
     def _learn(self, parts: list[str]) -> dict[str, bytes]:
         """Ids of new parts. One that is a token itself has its id, whether or not merging leads there."""
         data = [p.encode() for p in parts]
-        merged = self.processor.encode([byte_characters(d) for d in data], num_threads=1)
-        found = {p: np.array([self.whole[d]] if d in self.whole else ids, "<u4").tobytes() for p, d, ids in zip(parts, data, merged)}
+        characters = byte_characters(b"".join(data))
+        merged = self.processor.encode([characters[a:b] for a, b in pairwise(accumulate(map(len, data), initial=0))], num_threads=1)
+        found = {p: array("I", [self.whole[d]] if d in self.whole else ids).tobytes() for p, d, ids in zip(parts, data, merged)}
         if len(self.known) + len(found) > CACHED_PARTS:
             self.known.clear()
         self.known.update((p, ids) for p, ids in found.items() if len(p) <= CACHED_CHARACTERS)
