@@ -110,33 +110,59 @@ def encode_value(key: Column, pos: Column, amount: Column) -> Column:
 # A complete varint at the start of a hex string: up to nine bytes with the high bit set,
 # then one without. Writers may use more bytes than a length needs.
 _VARINT_HEX = r"^((?:[89A-F][0-9A-F]){0,9}[0-7][0-9A-F])"
+_LONGEST_VARINT = 10
 
 
-def _varint_value(varint_hex: Column) -> Column:
-    """BIGINT value of a complete varint given as hex; null for an empty string.
+def _long_varint(varint_hex: Column) -> Column:
+    """BIGINT value of a complete varint given as hex: seven bits a byte, the last byte first.
 
-    One- and two-byte varints (string lengths below 8192 bytes) are converted directly.
-    Longer ones are written out as bits, each byte's continuation bit is dropped, and the
-    7-bit groups are put most significant first before one base-2 conversion. Leading zero
-    groups are dropped first; a number that still has over eight bytes is longer than any value.
+    Numbers too large for any string are cut to one that is too large as well, so none overflows.
     """
-    minimal = F.regexp_replace(varint_hex, "(?:80)*00$", "")
-    size = F.length(varint_hex)
-    low = F.conv(F.substring(varint_hex, 1, 2), 16, 10).cast("long")
-    high = F.conv(F.substring(varint_hex, 3, 2), 16, 10).cast("long")
-    bits = F.lpad(F.conv(minimal, 16, 2), F.length(minimal) * 4, "0")
-    groups = F.split(F.regexp_replace(bits, "[01]([01]{7})", "$1,"), ",")
-    general = F.conv(F.array_join(F.reverse(groups), ""), 2, 10).cast("long")
-    return (F.when(size == 2, low)
-            .when(size == 4, (low - 128) + F.shiftleft(high, 7))
-            .when(minimal == "", F.when(size > 4, _lit_long(0)))
-            .when(F.length(minimal) > 16, _lit_long(1 << 40))
-            .when(size > 4, general))
+    places = F.sequence(F.length(varint_hex) - 1, F.lit(1), F.lit(-2))
+    return F.aggregate(places, _lit_long(0), lambda number, at: F.least(number, _lit_long(1 << 40)) * 128
+                       + F.conv(F.substr(varint_hex, at, F.lit(2)), 16, 10).cast("long").bitwiseAND(127))
 
 
-def _zigzag_length(v: Column) -> Column:
-    """A string length from a zigzag varint value; -1 for a negative length."""
-    return F.when(v.bitwiseAND(1) == 1, _lit_long(-1)).otherwise(F.shiftright(v, 1))
+def _read_string(df: DataFrame, value: Column, at: Column, name: str) -> DataFrame:
+    """Add ``name``_from and ``name``_to: where a string that starts with its length at byte ``at`` begins, and the byte after it.
+
+    Both are null if the length is negative or incomplete, or if the string runs past the end. Most lengths take one byte; only
+    longer ones are looked up in hex. Every step is a column of its own that the next one reads more than once, so Spark
+    computes it once.
+    """
+    first, varint, begin, size = (f"{name}_{c}" for c in ("first", "varint", "from", "size"))
+    byte = F.ascii(F.decode(F.substr(value, at, F.lit(1)), "ISO-8859-1"))
+    df = df.withColumn(first, F.when(at <= F.octet_length(value), byte))
+    hex_text = F.hex(F.substr(value, at, F.lit(_LONGEST_VARINT)))
+    df = df.withColumn(varint, F.when(F.col(first) >= 128, F.nullif(F.regexp_extract(hex_text, _VARINT_HEX, 1), F.lit(""))))
+    number = F.when(F.col(first) < 128, F.col(first).cast("long")).otherwise(_long_varint(F.col(varint)))
+    df = df.withColumns({size: number, begin: at + F.coalesce(F.length(varint) / 2, F.lit(1)).cast("int")})
+    end = F.col(begin) + F.shiftright(F.col(size), 1)
+    complete = (F.col(size).bitwiseAND(1) == 0) & (end <= F.octet_length(value) + 1)
+    return df.withColumn(f"{name}_to", F.when(complete, end.cast("int"))).drop(first, varint, size)
+
+
+def read_strings(df: DataFrame, value_col: str = "value", prefix: str = "_av") -> DataFrame:
+    """Read the two strings at the start of a datum: adds ``prefix``_key, ``prefix``_pos and ``prefix``_end, the byte after them.
+
+    All three are null if the bytes do not begin with two complete strings of valid UTF-8.
+    """
+    value, key, pos = F.col(value_col), f"{prefix}_k", f"{prefix}_p"
+    df = _read_string(df, value, F.lit(1), key)
+    df = _read_string(df, value, F.col(f"{key}_to"), pos)
+    texts = [F.substr(value, F.col(f"{c}_from"), F.col(f"{c}_to") - F.col(f"{c}_from")).cast("string") for c in (key, pos)]
+    df = df.withColumns({f"{prefix}_kt": texts[0], f"{prefix}_pt": texts[1]})
+    valid = F.is_valid_utf8(f"{prefix}_kt") & F.is_valid_utf8(f"{prefix}_pt")
+    df = df.withColumn(f"{prefix}_end", F.when(valid, F.col(f"{pos}_to")))
+    found = F.col(f"{prefix}_end").isNotNull()
+    return df.withColumns({f"{prefix}_key": F.when(found, F.col(f"{prefix}_kt")), f"{prefix}_pos": F.when(found, F.col(f"{prefix}_pt"))}).drop(
+        *[f"{c}_{x}" for c in (key, pos) for x in ("from", "to")], f"{prefix}_kt", f"{prefix}_pt")
+
+
+def _little_endian(value: Column, at: Column, size: int) -> Column:
+    """BIGINT with the bits of ``size`` little-endian bytes; null if fewer are left."""
+    text = F.reverse(F.decode(F.substr(value, at, F.lit(size)), "ISO-8859-1"))
+    return F.when(F.length(text) == size, F.conv(F.hex(F.encode(text, "ISO-8859-1")), 16, -10).cast("long"))
 
 
 def decode_value(df: DataFrame, value_col: str = "value", prefix: str = "_av") -> DataFrame:
@@ -146,51 +172,16 @@ def decode_value(df: DataFrame, value_col: str = "value", prefix: str = "_av") -
     A value is undecodable when a length is negative, runs past the end or its varint does,
     a string is not valid UTF-8, or fewer than 8 bytes are left for the double. Bytes after
     the double are ignored. Decoded fields are null when the value is not decodable.
-
-    The value is read as a hex string that each step shortens from the front, so every
-    step refers to the one before it only once or twice and the expressions stay small
-    even when the optimizer inlines them into a pushed-down filter.
     """
-    p = prefix
-
-    def c(name: str) -> Column:
-        return F.col(f"{p}_{name}")
-
-    def read_string(rest: Column):
-        varint = F.regexp_extract(rest, _VARINT_HEX, 1)
-        length = _zigzag_length(_varint_value(varint))
-        body = F.substr(rest, F.length(varint) + 1)
-        ok = (length >= 0) & (F.length(body) >= length * 2)
-        return ok, length, body
-
-    ok1, len1, body1 = read_string(F.hex(F.col(value_col)))
-    step1 = df.withColumns({f"{p}_ok1": F.coalesce(ok1, F.lit(False)), f"{p}_len1": len1, f"{p}_body1": body1})
-    hex_len1 = F.when(c("ok1"), c("len1") * 2).cast("int")
-    step2 = step1.withColumns({f"{p}_k": F.substr(c("body1"), F.lit(1), hex_len1),
-                               f"{p}_rest1": F.substr(c("body1"), hex_len1 + 1)})
-    ok2, len2, body2 = read_string(c("rest1"))
-    step3 = step2.withColumns({f"{p}_ok2": F.coalesce(ok2, F.lit(False)), f"{p}_len2": len2, f"{p}_body2": body2})
-    hex_len2 = F.when(c("ok2"), c("len2") * 2).cast("int")
-    step4 = step3.withColumns({f"{p}_p": F.substr(c("body2"), F.lit(1), hex_len2),
-                               f"{p}_d": F.substr(F.substr(c("body2"), hex_len2 + 1), F.lit(1), F.lit(16))})
-    key_text = F.unhex(c("k")).cast("string")
-    pos_text = F.unhex(c("p")).cast("string")
-    complete = c("ok1") & c("ok2") & F.coalesce(F.length(c("d")) == 16, F.lit(False))
-    step5 = step4.withColumns({f"{p}_valid": complete & F.coalesce(F.is_valid_utf8(key_text) & F.is_valid_utf8(pos_text),
-                                                                   F.lit(False)),
-                               f"{p}_kt": key_text, f"{p}_pt": pos_text})
-    valid = c("valid")
-    big_endian = _swap_hex_bytes(c("d"))
-    step6 = step5.withColumn(f"{p}_bits", F.when(valid, F.conv(big_endian, 16, -10).cast("long")))
-    bits = c("bits")
-    step7 = step6.withColumns({f"{p}_exp": F.shiftright(bits, 52).bitwiseAND(0x7FF),
-                               f"{p}_man": bits.bitwiseAND(_lit_long(_MANTISSA_MASK)).cast("double"),
-                               f"{p}_neg": bits < 0})
-    out = step7.withColumns({
-        "decode_error": F.when(F.col(value_col).isNull(), F.lit("null_value"))
-                         .when(~valid, F.lit("undecodable")),
-        "distributor_id": F.when(valid, c("kt")),
-        "pos_id": F.when(valid, c("pt")),
-        "amount": _assemble_double(c("exp"), c("man"), c("neg")),
-    })
-    return out.drop(*[x for x in out.columns if x.startswith(f"{p}_")])
+    value, bits = F.col(value_col), F.col(f"{prefix}_bits")
+    df = read_strings(df, value_col, prefix)
+    df = df.withColumn(f"{prefix}_bits", _little_endian(value, F.col(f"{prefix}_end"), 8))
+    df = df.withColumns({f"{prefix}_exp": F.shiftright(bits, 52).bitwiseAND(0x7FF),
+                         f"{prefix}_man": bits.bitwiseAND(_lit_long(_MANTISSA_MASK)).cast("double")})
+    valid = bits.isNotNull()
+    return df.withColumns({
+        "decode_error": F.when(value.isNull(), F.lit("null_value")).when(~valid, F.lit("undecodable")),
+        "distributor_id": F.when(valid, F.col(f"{prefix}_key")),
+        "pos_id": F.when(valid, F.col(f"{prefix}_pos")),
+        "amount": _assemble_double(F.col(f"{prefix}_exp"), F.col(f"{prefix}_man"), bits < 0),
+    }).drop(*[f"{prefix}_{c}" for c in ("key", "pos", "end", "bits", "exp", "man")])
