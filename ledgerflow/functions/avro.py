@@ -63,13 +63,14 @@ def _double_to_bits(x: Column) -> Column:
     return F.when(negative, magnitude.bitwiseOR(_lit_long(_LONG_MIN))).otherwise(magnitude)
 
 
-def _assemble_double(exponent: Column, mantissa: Column, negative: Column) -> Column:
-    """The double with the given IEEE-754 exponent field, mantissa field and sign."""
-    magnitude = (F.when(exponent == 2047,
+def _assemble_number(exponent: Column, mantissa: Column, negative: Column, exponent_bits: int = 11, mantissa_bits: int = 52) -> Column:
+    """The double with the value of an IEEE-754 number of the given exponent field, mantissa field and sign."""
+    bias = 2 ** (exponent_bits - 1) - 1
+    magnitude = (F.when(exponent == 2 * bias + 1,
                         F.when(mantissa == 0, F.lit(float("inf"))).otherwise(F.lit(float("nan"))))
-                 .when(exponent == 0, mantissa * F.lit(2.0 ** -1074))
-                 .otherwise((F.lit(1.0) + mantissa * F.lit(2.0 ** -52))
-                            * F.pow(F.lit(2.0), (exponent - 1023).cast("double"))))
+                 .when(exponent == 0, mantissa * F.lit(2.0 ** (1 - bias - mantissa_bits)))
+                 .otherwise((F.lit(1.0) + mantissa * F.lit(2.0 ** -mantissa_bits))
+                            * F.pow(F.lit(2.0), (exponent - bias).cast("double"))))
     return F.when(negative, -magnitude).otherwise(magnitude)
 
 
@@ -183,5 +184,12 @@ def decode_value(df: DataFrame, value_col: str = "value", prefix: str = "_av") -
         "decode_error": F.when(value.isNull(), F.lit("null_value")).when(~valid, F.lit("undecodable")),
         "distributor_id": F.when(valid, F.col(f"{prefix}_key")),
         "pos_id": F.when(valid, F.col(f"{prefix}_pos")),
-        "amount": _assemble_double(F.col(f"{prefix}_exp"), F.col(f"{prefix}_man"), bits < 0),
+        "amount": _assemble_number(F.col(f"{prefix}_exp"), F.col(f"{prefix}_man"), bits < 0),
     }).drop(*[f"{prefix}_{c}" for c in ("key", "pos", "end", "bits", "exp", "man")])
+
+
+def short_amount(value: Column, at: Column) -> Column:
+    """The double equal to the 4-byte float that ends ``value`` at byte ``at``; null unless exactly 4 bytes are left there."""
+    bits = F.when(F.octet_length(value) - at + 1 == 4, _little_endian(value, at, 4))
+    return _assemble_number(F.shiftright(bits, 23).bitwiseAND(0xFF), bits.bitwiseAND(_lit_long((1 << 23) - 1)).cast("double"),
+                            F.shiftright(bits, 31) == 1, exponent_bits=8, mantissa_bits=23)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import transaction_log_line
 from ledgerflow.operators.batching import tumbling_batches
-from ledgerflow.operators.messages import decode_messages, encode_messages
+from ledgerflow.operators.messages import decode_messages, encode_messages, recover_messages
 from ledgerflow.operators.report import export_report_text, format_report
 from ledgerflow.operators.totals import batch_sums, final_totals, latest_totals, running_totals
 from ledgerflow.schema import AMOUNT, BATCH, KEY, POS, TRANSACTION_TOPIC
@@ -57,6 +57,11 @@ def decode_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
             .select("topic", "partition", "offset", "epoch_s", KEY, POS, AMOUNT, "error"))
 
 
+def recover_undecodable_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions rescued from messages of any topic that the consumer can't decode, or ``lost`` where no layout fits."""
+    return recover_messages(topic_records(spark, folder, topic=None).select("topic", "partition", "offset", "value"))
+
+
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Messages per topic partition and decode outcome, so a poisoned topic or partition stands out.
 

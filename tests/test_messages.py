@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.avro import decode_key, decode_value, encode_key, encode_value
-from ledgerflow.operators.messages import decode_messages, encode_messages
+from ledgerflow.operators.messages import decode_messages, encode_messages, recover_messages
+from ledgerflow.plans import topic
 
 VECTORS = [
     (("dist_a", "pos_1", 5.0), "0c646973745f610a706f735f310000000000001440"),
@@ -132,3 +133,46 @@ def test_strict_decoding_fails_whatever_is_read(spark):
     for read in (lambda df: df.count(), lambda df: df.select("offset").collect()):
         with pytest.raises(Exception, match="undecodable message"):
             read(decode_messages(bad))
+
+
+# Values that other clients could have sent, made up for the test, with what can be rescued from them.
+STRINGS = bytes.fromhex("0c646973745f610a706f735f31")  # dist_a, pos_1
+FOREIGN = [
+    (STRINGS + struct.pack("<f", 5.25), ("float", "dist_a", "pos_1", 5.25)),
+    (STRINGS + struct.pack("<f", -0.1), ("float", "dist_a", "pos_1", struct.unpack("<f", struct.pack("<f", -0.1))[0])),
+    (STRINGS + struct.pack("<f", 1e-44), ("float", "dist_a", "pos_1", struct.unpack("<f", struct.pack("<f", 1e-44))[0])),
+    (STRINGS + struct.pack("<f", float("-inf")), ("float", "dist_a", "pos_1", float("-inf"))),
+    (b"\0\0" + struct.pack("<f", 2.0), ("float", "", "", 2.0)),
+    (STRINGS + b"\0" * 3, ("lost", None, None, None)),
+    (STRINGS + b"\0" * 5, ("lost", None, None, None)),
+    (b'{"distributor": "d\xc3\xa9", "pos": "", "amount": 12.5, "note": [1, {"pos": 2}]}', ("json", "dé", "", 12.5)),
+    (b' {"amount":7,"pos":"p","distributor":"d"}\n', ("json", "d", "p", 7.0)),
+    (b'{"distributor":"d","pos":"p","amount":1e3}', ("json", "d", "p", 1000.0)),
+    (b'{"distributor":"d","pos":"p","amount":"7"}', ("lost", None, None, None)),
+    (b'{"distributor":7,"pos":"p","amount":7}', ("lost", None, None, None)),
+    (b'{"distributor":"d","pos":"p"}', ("lost", None, None, None)),
+    (b'{"distributor":"d","pos":null,"amount":7}', ("lost", None, None, None)),
+    (b'[{"distributor":"d","pos":"p","amount":7}]', ("lost", None, None, None)),
+    (b'{"distributor":"d","pos":"p","amount":7} x', ("lost", None, None, None)),
+    (b'{"distributor":"d","pos":"p","amount":7}{}', ("lost", None, None, None)),
+    (b'{"distributor":"d","pos":"p","amount":7},{}', ("lost", None, None, None)),
+    (b'{"distributor":"d","pos":"p","amount":7}] [', ("lost", None, None, None)),
+    (b'{"distributor":"d","pos":"p","amount":7}} {', ("lost", None, None, None)),
+    (b'{"distributor":"d","pos":"p","amo', ("lost", None, None, None)),
+    (b'{"distributor":"\xff","pos":"p","amount":7}', ("lost", None, None, None)),
+    (b"", ("lost", None, None, None)),
+]
+
+
+def test_other_layouts_are_recovered(spark):
+    rows = [(bytearray(v), i) for i, (v, _) in enumerate(FOREIGN)] + [(None, 100), (bytearray(_avro("a", "p", 1.0)), 101)]
+    found = {r.offset: tuple(r)[1:] for r in recover_messages(spark.createDataFrame(rows, "value binary, offset long")).collect()}
+    assert found == {i: want for i, (_, want) in enumerate(FOREIGN)}
+
+
+def test_exactly_the_undecodable_messages_are_recovered(spark, tables_dir):
+    found = topic.recover_undecodable_messages(spark, tables_dir)
+    bad = topic.decode_with_quarantine(spark, tables_dir).where("error = 'undecodable'")
+    place = ["topic", "partition", "offset"]
+    assert found.select(place).exceptAll(bad.select(place)).count() == 0 and found.count() == bad.count() > 0
+    assert {r.layout for r in found.select("layout").distinct().collect()} == {"float", "json", "lost"}
