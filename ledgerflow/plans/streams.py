@@ -14,9 +14,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.operators.messages import decode_messages
 from ledgerflow.operators.totals import final_totals
+from ledgerflow.plans.legacy import legacy_latest_totals
 from ledgerflow.plans.lines import publish_transactions
 from ledgerflow.schema import AMOUNT, ARCHIVE, BATCH, KEY, POS, TOPIC_RECORD, TRANSACTION_TOPIC
 from ledgerflow.session import new_work_dir
@@ -24,33 +26,53 @@ from ledgerflow.sources.tables import read_table
 from ledgerflow.sources.topics import Topic, replay_records, subscribe
 from ledgerflow.streaming.archive import start_time_batched_report
 from ledgerflow.streaming.consumer import start_totals_stream
-from ledgerflow.streaming.store import ReportStore
+from ledgerflow.streaming.progress import batch_durations
+from ledgerflow.streaming.store import ReportStore, has_children
 
 # Files the recorded topic is split into, cut by arrival time; with one file per trigger
-# each becomes one consumer batch.
+# each becomes one consumer batch. Large topics take more, of about so many rows each.
 TOPIC_SEGMENTS = 8
+SEGMENT_ROWS = 2_000_000
+LATENCY_BATCHES = 12
 
 LOG_SCHEMA = T.StructType([T.StructField(BATCH, T.LongType()), T.StructField("partition", T.IntegerType()),
                            T.StructField("offset", T.LongType()), T.StructField("line", T.StringType())])
 
+# The log also names each line's distributor, for counting.
+LOG_TABLE = T.StructType([*LOG_SCHEMA.fields, T.StructField(KEY, T.StringType())])
+
+
+def _segments(rows: DataFrame, least: int = TOPIC_SEGMENTS) -> int:
+    return max(least, -(-rows.count() // SEGMENT_ROWS))
+
 
 def _topic_folder(spark: SparkSession, folder: str, work: str, segments: int = TOPIC_SEGMENTS) -> Topic:
-    replay_records(read_table(spark, folder, "topic_records"), f"{work}/topics", segments)
+    records = read_table(spark, folder, "topic_records").where(F.col("topic") == TRANSACTION_TOPIC)
+    replay_records(records, f"{work}/topics", _segments(records, segments))
     return Topic(TRANSACTION_TOPIC, f"{work}/topics")
 
 
+def _start_consumer(spark: SparkSession, topic: Topic, work: str, **kwargs) -> StreamingQuery:
+    return start_totals_stream(spark, subscribe(spark, topic, max_files_per_trigger=1),
+                               f"{work}/report", f"{work}/checkpoint", log_dir=f"{work}/log", available_now=True,
+                               spread_partitions=spark.sparkContext.defaultParallelism, **kwargs)
+
+
 def _run_consumer(spark: SparkSession, topic: Topic, work: str, **kwargs) -> None:
-    query = start_totals_stream(spark, subscribe(spark, topic, max_files_per_trigger=1),
-                                f"{work}/report", f"{work}/checkpoint", log_dir=f"{work}/log",
-                                available_now=True,
-                                spread_partitions=spark.sparkContext.defaultParallelism, **kwargs)
-    query.awaitTermination()
+    _start_consumer(spark, topic, work, **kwargs).awaitTermination()
+
+
+def _read_log(spark: SparkSession, work: str) -> DataFrame:
+    """The transaction log of a consumer run; empty if no batch has run."""
+    log = f"{work}/log"
+    return spark.read.schema(LOG_TABLE).parquet(log) if has_children(spark, log) else spark.createDataFrame([], LOG_TABLE)
 
 
 def subscribe_topic(spark: SparkSession, folder: str, topic_name: str = TRANSACTION_TOPIC) -> DataFrame:
     """Read one named topic as a stream of raw keyed messages, landed unchanged."""
     work = new_work_dir(spark, "subscribe_topic")
-    replay_records(read_table(spark, folder, "topic_records"), f"{work}/topics", TOPIC_SEGMENTS)
+    records = read_table(spark, folder, "topic_records")
+    replay_records(records, f"{work}/topics", _segments(records))
     stream = subscribe(spark, Topic(topic_name, f"{work}/topics"), max_files_per_trigger=1)
     query = (stream.select(*TOPIC_RECORD.fieldNames()).writeStream.format("parquet")
              .option("path", f"{work}/landed").option("checkpointLocation", f"{work}/checkpoint")
@@ -70,7 +92,7 @@ def stream_transaction_log(spark: SparkSession, folder: str) -> DataFrame:
     """The consumer's transaction log, written per batch so a replay never duplicates lines."""
     work = new_work_dir(spark, "stream_transaction_log")
     _run_consumer(spark, _topic_folder(spark, folder, work), work)
-    return spark.read.schema(LOG_SCHEMA).parquet(f"{work}/log").select(*LOG_SCHEMA.fieldNames())
+    return _read_log(spark, work).select(*LOG_SCHEMA.fieldNames())
 
 
 class _StopAfter:
@@ -108,6 +130,45 @@ def resume_distributor_totals(spark: SparkSession, folder: str, stop_after_batch
     return ReportStore(spark, f"{work}/report").read()
 
 
+def continue_totals(spark: SparkSession, opening: DataFrame, topic: Topic, work: str, **kwargs) -> DataFrame:
+    """Run the consumer from ``opening`` totals (``distributor_id, total``) to the end of the topic.
+
+    Returns each distributor's opening total, messages and new total. The opening totals are part of the report from its
+    first start on, so running this again after a stop neither adds them twice nor loses them.
+    """
+    _run_consumer(spark, topic, work, opening=opening, **kwargs)
+    store = ReportStore(spark, f"{work}/report")
+    before = store.opening().select(KEY, F.col("total").alias("opening_total"))
+    messages = _read_log(spark, work).select(KEY, F.lit(1).alias("messages"))
+    latest = store.latest()
+    parts = before.unionByName(messages, allowMissingColumns=True).unionByName(
+        (store.opening() if latest is None else latest).select(KEY, "total"), allowMissingColumns=True)
+    return parts.groupBy(KEY).agg(F.coalesce(F.sum("opening_total"), F.lit(0.0)).alias("opening_total"),
+                                  F.count("messages").alias("messages"), F.sum("total").alias("total"))
+
+
+def continue_legacy_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Take over from the legacy consumers: their last printed totals, plus everything in the transaction topic."""
+    work = new_work_dir(spark, "continue_legacy_totals")
+    opening = legacy_latest_totals(spark, folder).groupBy(KEY).agg(F.sum("total").alias("total"))
+    return continue_totals(spark, opening, _topic_folder(spark, folder, work), work)
+
+
+def consumer_batch_latency(spark: SparkSession, folder: str, interval_s: int = 3, batches: int = LATENCY_BATCHES) -> DataFrame:
+    """Duration of every micro-batch of the whole consumer job, against the interval it should keep.
+
+    Durations come from the stream's progress reports, numbers of records from the transaction log that each batch wrote:
+    reports count a record again whenever the job has to read it again.
+    """
+    work = new_work_dir(spark, "consumer_batch_latency")
+    durations = batch_durations(_start_consumer(spark, _topic_folder(spark, folder, work, batches), work))
+    timed = spark.createDataFrame(sorted(durations.items()), f"{BATCH} long, duration_ms long")
+    rows = _read_log(spark, work).groupBy(BATCH).agg(F.count("*").alias("input_rows"))
+    return timed.join(rows, BATCH, "left").select(
+        BATCH, F.coalesce("input_rows", F.lit(0).cast("long")).alias("input_rows"), "duration_ms",
+        (F.col(BATCH) > 0).alias("steady"), (F.col("duration_ms") <= interval_s * 1000).alias("on_time"))
+
+
 def stream_topic_to_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Land decoded topic transactions with arrival and send times in an archive table.
 
@@ -135,7 +196,7 @@ def stream_archive_running_totals(spark: SparkSession, folder: str, width_s: int
     """
     work = new_work_dir(spark, "stream_archive_running_totals")
     archive = read_table(spark, folder, "txn_archive")
-    archive.repartitionByRange(segments, "received_at").write.parquet(f"{work}/input")
+    archive.repartitionByRange(_segments(archive, segments), "received_at").write.parquet(f"{work}/input")
     rows = spark.readStream.schema(ARCHIVE).option("maxFilesPerTrigger", 1).parquet(f"{work}/input")
     query = start_time_batched_report(spark, rows, "received_at", width_s, f"{work}/report",
                                       f"{work}/sums", f"{work}/checkpoint")

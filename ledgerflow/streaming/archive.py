@@ -2,7 +2,7 @@
 
 Rows may arrive in any grouping and order, so a micro-batch can add to batches the report
 already holds. Each micro-batch writes its per-(batch, key) sums to
-``<sums>/block=K/epoch=N`` (overwritten on replay), then recomputes the report from the
+``<sums>/block=K/epoch=N`` (overwritten on replay, merged when there are many), then recomputes the report from the
 start of the earliest block it touched through the last batch of the input, seeded by the
 unchanged snapshot just before. In-order input rewrites only the newest block; a row that is
 late by k batches rewrites about k snapshots, since all of them change. After all input, the
@@ -23,9 +23,12 @@ from ledgerflow.operators.batching import tumbling_batches
 from ledgerflow.schema import AMOUNT, BATCH, KEY
 from ledgerflow.streaming.consumer import check_checkpoint
 from ledgerflow.streaming.report import advance_report
-from ledgerflow.streaming.store import ReportStore, path_exists
+from ledgerflow.streaming.store import NumberedFolders, ReportStore
 
-_SUMS_SCHEMA = f"{KEY} string, batch_sum double, {BATCH} long, block long, epoch long"
+_SUMS_SCHEMA = f"{KEY} string, batch_sum double, {BATCH} long"
+
+# Folders of sums that a block may have before those of earlier micro-batches are merged.
+MAX_SUMS = 16
 
 
 def start_time_batched_report(
@@ -44,6 +47,7 @@ def start_time_batched_report(
     check_checkpoint(spark, store, checkpoint_dir)
     batched = tumbling_batches(rows.select(time_col, KEY, AMOUNT), time_col, width_s)
     sums_root = sums_dir.rstrip("/")
+    folders: dict[int, NumberedFolders] = {}
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
         partial = (batch.groupBy(BATCH, KEY).agg(F.sum(AMOUNT).alias("batch_sum"))
@@ -64,11 +68,13 @@ def start_time_batched_report(
         # starts no later than the batch after it.
         first = store.block_start(span.lo if hi is None else min(span.lo, hi + 1))
         last = span.hi if hi is None else max(hi, span.hi)
-        blocks = [f"{sums_root}/block={k}" for k in range(store.block_of(first), store.block_of(last) + 1)
-                  if path_exists(spark, f"{sums_root}/block={k}")]
-        seen = (spark.read.schema(_SUMS_SCHEMA).option("basePath", sums_root).parquet(*blocks)
-                .where(F.col("epoch") <= epoch))
-        advance_report(store, epoch, seen, first, last)
+        paths = []
+        for k in range(store.block_of(first), store.block_of(last) + 1):
+            sums = folders.setdefault(k, NumberedFolders(spark, f"{sums_root}/block={k}", "epoch", _SUMS_SCHEMA))
+            sums.written.add(sums.path(epoch))
+            sums.merge(MAX_SUMS, upto=epoch - 1, combine=lambda rows: rows.groupBy(BATCH, KEY).agg(F.sum("batch_sum").alias("batch_sum")))
+            paths += [f.path for f in sums.live()]
+        advance_report(store, epoch, spark.read.schema(_SUMS_SCHEMA).parquet(*paths), first, last)
 
     writer = (batched.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)

@@ -66,7 +66,9 @@ def start_totals_stream(
         heartbeat: bool = False,
         on_batch_written: Callable[[int], None] | None = None,
         query_name: str | None = None,
-        spread_partitions: int | None = None) -> StreamingQuery:
+        spread_partitions: int | None = None,
+        opening: DataFrame | None = None,
+        max_folders: int = 20) -> StreamingQuery:
     """Start the consumer over a stream of raw messages (``key, value, partition, offset,
     timestamp``) and return the running query.
 
@@ -75,9 +77,14 @@ def start_totals_stream(
     ``spread_partitions`` spreads each batch's messages round-robin before decoding, for
     sources that hand a batch to few tasks (a folder topic read a file at a time); a Kafka
     source splits its batches itself with its ``minPartitions`` option.
+    ``opening`` (``distributor_id, total``) are totals to go on from, such as those of an earlier
+    system. They are stored with the report on the first start and never added again.
+    Report folders of finished batches are merged once there are more than ``max_folders``.
     """
     store = ReportStore(spark, report_dir)
     check_checkpoint(spark, store, checkpoint_dir)
+    if opening is not None:
+        store.open_with(opening)
     raw = messages.select(*_MESSAGE_COLUMNS)
     if spread_partitions:
         raw = raw.repartition(spread_partitions)
@@ -91,14 +98,15 @@ def start_totals_stream(
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if log_dir is not None:
-                lines = rows.select(F.lit(batch_id).cast("long").alias(BATCH), "partition", "offset",
-                                    transaction_log_line(F.col("epoch_s"), F.col(KEY), F.col(POS),
-                                                         F.col(AMOUNT)).alias("line"))
-                lines.drop(BATCH).write.mode("overwrite").parquet(f"{log_dir.rstrip('/')}/{BATCH}={batch_id}")
+                lines = rows.select("partition", "offset", KEY,
+                                    transaction_log_line(F.col("epoch_s"), F.col(KEY), F.col(POS), F.col(AMOUNT)).alias("line"))
+                lines.write.mode("overwrite").parquet(f"{log_dir.rstrip('/')}/{BATCH}={batch_id}")
             amounts = rows.select(F.lit(batch_id).cast("long").alias(BATCH), KEY, F.col(AMOUNT).alias("batch_sum"))
             advance_report(store, batch_id, amounts, batch_id, batch_id)
         finally:
             rows.unpersist()
+        if batch_id % (max_folders // 2) == 0:
+            store.blocks.merge(max_folders // 2, upto=batch_id - 1)
         if on_batch_written is not None:
             on_batch_written(batch_id)
 

@@ -22,18 +22,19 @@ def advance_report(store: ReportStore, epoch: int, sums: DataFrame, first: int,
     ``first`` must be the first batch of its block. ``sums`` holds every (batch, key,
     batch_sum) of batches ``first..last`` seen so far, in one row or in parts. The snapshot of batch ``first - 1``
     seeds the totals; it lies in an earlier block, which is never written here, so running
-    the same epoch again gives the same folders.
+    the same epoch again gives the same folders. The first batch is seeded by the report's opening totals, if it has any.
     """
     spark = store.spark
     if first != store.block_start(first):
         raise ValueError("a report rewrite must start at a block boundary")
     lo, hi = store.bounds(epoch - 1) if epoch > 0 else (None, None)
+    opening = store.opening() if lo is None else None
     if lo is not None and first - 1 >= lo:
         seed = store.snapshot(first - 1)
     else:
-        seed = spark.createDataFrame([], REPORT)
+        seed = spark.createDataFrame([], REPORT) if opening is None else opening
     if first == last:
-        store.write(next_snapshot(seed, sums, last))
+        store.write_batch(next_snapshot(seed, sums, last), last)
     else:
         merged = sums.groupBy(BATCH, KEY).agg(F.sum("batch_sum").alias("batch_sum"))
         before = seed.select(BATCH, KEY, F.col("total").alias("batch_sum"))
@@ -41,5 +42,5 @@ def advance_report(store: ReportStore, epoch: int, sums: DataFrame, first: int,
         store.write(report.where(F.col(BATCH) >= first))
     new_lo = first if lo is None else min(lo, first)
     new_hi = last if hi is None else max(hi, last)
-    has_rows = lo is not None or not sums.isEmpty()
+    has_rows = lo is not None or opening is not None or not sums.isEmpty()
     store.save_bounds(epoch, new_lo if has_rows else None, new_hi if has_rows else None)

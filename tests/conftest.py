@@ -1,5 +1,6 @@
 import os
 
+import duckdb
 import pytest
 
 # Python workers import the library too.
@@ -21,3 +22,14 @@ def spark(tmp_path_factory):
 def tables_dir():
     """Folder holding the sf0.001 tables, under TEST_DATA_DIR."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def duck(tables_dir):
+    """The same tables as views of an independent SQL engine."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for f in os.listdir(tables_dir):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM '{tables_dir}/{f}'")
+    return con
