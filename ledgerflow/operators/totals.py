@@ -8,8 +8,9 @@ falls to 0 reports ``-100 * previous``).
 
 Plan shape: the rows are first reduced to one row per (batch, key) with a partial and a
 final hash aggregate, so a distributor holding a third of the rows costs no more than any
-other after the map-side combine. Only those sums reach the window, which is partitioned by
-key and ordered by batch; idle batches are generated afterwards from each sum row's gap to
+other after the map-side combine. Only those sums reach the windows. Running sums are made in two
+levels: within blocks of ``SUM_BLOCK`` batches of a key, and across the key's blocks, so one key with very many
+batches is spread over many tasks. Idle batches are generated afterwards from each sum row's gap to
 the key's next active batch, so no grid is joined back and no cross join is needed.
 """
 
@@ -24,6 +25,9 @@ from ledgerflow.schema import AMOUNT, BATCH, KEY
 # the length of a gap.
 GAP_BLOCK = 4096
 
+# Batches of a key that are summed in one task.
+SUM_BLOCK = 4096
+
 
 def batch_sums(df: DataFrame, key: str = KEY, amount: str = AMOUNT, batch_col: str = BATCH) -> DataFrame:
     """Sum of amounts and row count per batch and key (NaN if any amount is NaN)."""
@@ -57,23 +61,35 @@ def explode_batches(df: DataFrame, first: str, last: str, out: str) -> DataFrame
             .drop("_blk"))
 
 
-def _with_gaps(sums: DataFrame, key: str, batch_col: str, end: Column) -> DataFrame:
-    """Add ``next_active``: the key's next batch with input, or one past ``end``."""
-    w = Window.partitionBy(key).orderBy(batch_col)
-    return sums.withColumn("_next", F.coalesce(F.lead(batch_col).over(w), end + 1))
+def _running(sums: DataFrame, key: str, batch_col: str, end: Column, block: int) -> DataFrame:
+    """Add the key's total after each batch (``total``) and before it (``_prev``), and its last idle batch after it (``_last``)."""
+    sums = sums.withColumn("_block", F.floor(F.col(batch_col) / block).cast("long"))
+    inside = Window.partitionBy(key, "_block").orderBy(batch_col)
+    upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    folded = (sums.withColumn("_sum", F.sum("batch_sum").over(upto))
+              .withColumn("_sum_before", F.lag("_sum", 1, 0.0).over(inside))
+              .withColumn("_next", F.lead(batch_col).over(inside)))
+    across = Window.partitionBy(key).orderBy("_block")
+    blocks = sums.groupBy(key, "_block").agg(F.sum("batch_sum").alias("_block_sum"), F.min(batch_col).alias("_first"))
+    blocks = blocks.select(
+        F.col(key).alias("_key"), F.col("_block").alias("_of"), F.lead("_first").over(across).alias("_next_block"),
+        F.coalesce(F.sum("_block_sum").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)).alias("_offset"))
+    joined = folded.join(blocks, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_block") == F.col("_of")))
+    return joined.withColumns({"total": F.col("_offset") + F.col("_sum"), "_prev": F.col("_offset") + F.col("_sum_before"),
+                               "_last": F.coalesce("_next", "_next_block", end + 1) - 1})
 
 
 def carry_forward(sums: DataFrame, end: Column | None = None, key: str = KEY,
-                  batch_col: str = BATCH) -> DataFrame:
+                  batch_col: str = BATCH, block: int = SUM_BLOCK) -> DataFrame:
     """Dense grid of batch sums: idle keys re-appear in every later batch with sum 0 and rows 0.
 
     ``sums`` has one row per active (batch, key) with ``batch_sum`` and ``rows``. Each key runs
     from its first active batch through ``end`` (by default the largest batch of ``sums``).
     """
     end = last_batch(sums, batch_col) if end is None else end
-    g = _with_gaps(sums.select(batch_col, key, "batch_sum", "rows"), key, batch_col, end)
+    g = _running(sums.select(batch_col, key, "batch_sum", "rows"), key, batch_col, end, block)
     b = F.col("_b")
-    exploded = explode_batches(g.withColumn("_last", F.col("_next") - 1), batch_col, "_last", "_b")
+    exploded = explode_batches(g.select(batch_col, key, "batch_sum", "rows", "_last"), batch_col, "_last", "_b")
     active = b == F.col(batch_col)
     return exploded.select(
         b.alias(batch_col), F.col(key),
@@ -82,21 +98,16 @@ def carry_forward(sums: DataFrame, end: Column | None = None, key: str = KEY,
 
 
 def running_totals(sums: DataFrame, end: Column | None = None, key: str = KEY,
-                   batch_col: str = BATCH) -> DataFrame:
+                   batch_col: str = BATCH, block: int = SUM_BLOCK) -> DataFrame:
     """Dense report of running totals and delta percent from per-batch sums.
 
-    The running total is a left fold of the batch sums in batch order, the same order of
-    additions a streaming consumer makes, so both forms give the same doubles.
+    Within a block of ``block`` batches the running total is a left fold of the batch sums in batch order, the same
+    order of additions a streaming consumer makes. Another block size changes totals by no more than rounding.
     """
     end = last_batch(sums, batch_col) if end is None else end
-    w = Window.partitionBy(key).orderBy(batch_col)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    folded = (sums.select(batch_col, key, "batch_sum")
-              .withColumn("total", F.sum("batch_sum").over(upto))
-              .withColumn("_prev", F.lag("total", 1, 0.0).over(w))
-              .withColumn("_next", F.coalesce(F.lead(batch_col).over(w), end + 1)))
+    folded = _running(sums.select(batch_col, key, "batch_sum"), key, batch_col, end, block)
     b = F.col("_b")
-    exploded = explode_batches(folded.withColumn("_last", F.col("_next") - 1), batch_col, "_last", "_b")
+    exploded = explode_batches(folded.select(batch_col, key, "total", "_prev", "_last"), batch_col, "_last", "_b")
     previous = F.when(b == F.col(batch_col), F.col("_prev")).otherwise(F.col("total"))
     return exploded.select(b.alias(batch_col), F.col(key), F.col("total"),
                            delta_pct(F.col("total"), previous).alias("delta_pct"))

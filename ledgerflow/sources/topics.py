@@ -9,14 +9,23 @@ consumed, as a broker consumer records offsets.
 In a folder topic, ``partition`` is the writing task and ``offset`` its row position, so a
 message is identified by (partition, offset) within one append. Spark's file commit keeps
 only one attempt of each task, so a retried task never duplicates messages. A publish with a
-``segment`` name is exactly-once across job retries too: it is written to a hidden staging
-folder and renamed to ``segment=<name>`` in one step, and skipped if that segment exists.
+``segment`` name is exactly-once across job retries too, on storage without atomic folder renames as well:
+
+1. the messages are written to a hidden staging folder;
+2. the record ``_segments/<name>.json`` lists their files, which decides that the segment is published;
+3. the files are moved to ``segment=<name>`` one by one, and ``_segments/<name>.done`` ends the publish.
+
+A publish that stopped before step 2 starts again; one that stopped later goes on moving the listed files. Tables read from
+the topic hold all messages of a segment or none. A stream takes each file once, as soon as it has been moved.
 Kafka's sink is at-least-once instead: a retried task can send a message twice.
 """
 
 from __future__ import annotations
 
+import json
+import re
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.schema import TOPIC_RECORD
-from ledgerflow.streaming.store import path_exists, rename
+from ledgerflow.streaming.store import child_names, path_exists, read_small_file, rename, write_small_file
 
 HEADERS = T.ArrayType(T.StructType([T.StructField("key", T.StringType()),
                                     T.StructField("value", T.BinaryType())]))
@@ -53,11 +62,13 @@ class Topic:
         return f"{self.folder.rstrip('/')}/topic={self.name}"
 
 
-def publish(messages: DataFrame, topic: Topic, segment: str | None = None) -> None:
+def publish(messages: DataFrame, topic: Topic, segment: str | None = None,
+            on_file_moved: Callable[[str, int], None] | None = None) -> None:
     """Append ``key, value`` (and ``headers`` if present) messages to the topic.
 
     With ``segment`` (folder topics only) the messages are published as one named segment,
-    at most once: a segment that already exists is not written again.
+    at most once: a segment that already exists is not written again. ``on_file_moved`` is called after each of its files has
+    been moved, with the segment's name and the number of files left, for recovery drills.
     """
     cols = ["key", "value"] + (["headers"] if "headers" in messages.columns else [])
     if topic.folder is None:
@@ -76,13 +87,30 @@ def publish(messages: DataFrame, topic: Topic, segment: str | None = None) -> No
     if segment is None:
         out.write.mode("append").parquet(topic.path)
         return
-    spark = messages.sparkSession
-    final = f"{topic.path}/segment={segment}"
-    if path_exists(spark, final):
+    if not re.fullmatch(r"[\w.-]+", segment, re.ASCII):
+        raise ValueError("a segment's name may hold letters, digits, '_', '-' and '.' only")
+    spark, record = messages.sparkSession, f"{topic.path}/_segments/{segment}"
+    if path_exists(spark, f"{record}.done"):
         return
-    staging = f"{topic.path}/_staging-{segment}-{uuid.uuid4().hex[:8]}"
-    out.write.parquet(staging)
-    rename(spark, staging, final)
+    if not path_exists(spark, f"{record}.json"):
+        staging = f"{topic.path}/_staging-{segment}-{uuid.uuid4().hex[:8]}"
+        out.write.parquet(staging)
+        files = [name for name in child_names(spark, staging) if name.endswith(".parquet")]
+        write_small_file(spark, f"{record}.json", json.dumps({"folder": staging, "files": files}))
+    listed = json.loads(read_small_file(spark, f"{record}.json"))
+    moved = set(child_names(spark, f"{topic.path}/segment={segment}"))
+    left = [name for name in listed["files"] if name not in moved]
+    for i, name in enumerate(left, 1):
+        rename(spark, f"{listed['folder']}/{name}", f"{topic.path}/segment={segment}/{name}")
+        if on_file_moved is not None:
+            on_file_moved(segment, len(left) - i)
+    write_small_file(spark, f"{record}.done", "")
+
+
+def _unfinished_segments(spark: SparkSession, topic: Topic) -> list[str]:
+    """Segments whose files are still being moved."""
+    names = set(child_names(spark, f"{topic.path}/_segments"))
+    return [n.removesuffix(".json") for n in names if n.endswith(".json") and f"{n.removesuffix('.json')}.done" not in names]
 
 
 def replay_records(records: DataFrame, folder: str, segments: int = 1) -> None:
@@ -108,8 +136,10 @@ def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
     if topic.folder is None:
         return broker_records(spark.read.format("kafka").options(**{**KAFKA_CONSUMER_DEFAULTS, **topic.options})
                               .option("subscribe", topic.name).option("startingOffsets", "earliest").load())
-    return (spark.read.schema(FOLDER_RECORD).option("recursiveFileLookup", "true").parquet(topic.path)
-            .withColumn("topic", F.lit(topic.name)))
+    records = spark.read.schema(FOLDER_RECORD).option("recursiveFileLookup", "true").parquet(topic.path)
+    for segment in _unfinished_segments(spark, topic):
+        records = records.where(~F.contains(F.col("_metadata.file_path"), F.lit(f"/segment={segment}/")))
+    return records.withColumn("topic", F.lit(topic.name))
 
 
 def subscribe(spark: SparkSession, topic: Topic, max_files_per_trigger: int | None = None) -> DataFrame:

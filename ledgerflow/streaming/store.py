@@ -55,19 +55,23 @@ def read_small_file(spark: SparkSession, path: str) -> str | None:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Move a folder in one file-system step; fails if the target appeared meanwhile."""
+    """Move a file into a folder that may not exist yet; fails if the target appeared meanwhile."""
     fs, src = _fs(spark, source)
     _, dst = _fs(spark, target)
+    fs.mkdirs(dst.getParent())
     if not fs.rename(src, dst):
         raise RuntimeError(f"could not rename {source} to {target}")
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it does not exist."""
+    fs, p = _fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def has_children(spark: SparkSession, path: str, prefix: str = "") -> bool:
     """Whether folder ``path`` holds an entry whose name starts with ``prefix``."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return False
-    return any(s.getPath().getName().startswith(prefix) for s in fs.listStatus(p))
+    return any(name.startswith(prefix) for name in child_names(spark, path))
 
 
 @dataclass(frozen=True)
@@ -112,11 +116,8 @@ class NumberedFolders:
         return f"{self.root}/{self.name}={number}"
 
     def _all(self) -> list[Folder]:
-        fs, root = _fs(self.spark, self.root)
-        if not fs.exists(root):
-            return []
         found = []
-        for name in (s.getPath().getName() for s in fs.listStatus(root)):
+        for name in child_names(self.spark, self.root):
             if name.startswith(f"{self.name}="):
                 first, *merged = name[len(self.name) + 1:].split("-")
                 path = f"{self.root}/{name}"
@@ -219,9 +220,8 @@ class ReportStore:
 
     def _opening_path(self) -> str | None:
         """The folder of the opening totals; an attempt that was cut short doesn't count."""
-        fs, root = _fs(self.spark, f"{self.root}/_opening")
-        names = sorted(s.getPath().getName() for s in fs.listStatus(root)) if fs.exists(root) else []
-        return next((f"{self.root}/_opening/{n}" for n in names if path_exists(self.spark, f"{self.root}/_opening/{n}/_SUCCESS")), None)
+        paths = [f"{self.root}/_opening/{name}" for name in child_names(self.spark, f"{self.root}/_opening")]
+        return next((p for p in paths if path_exists(self.spark, f"{p}/_SUCCESS")), None)
 
     def opening(self) -> DataFrame | None:
         """The totals that the report starts from, as a snapshot; None if it starts from zero."""

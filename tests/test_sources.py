@@ -4,11 +4,13 @@ import glob
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.tables import read_table
 from ledgerflow.sources.topics import FOLDER_RECORD, Topic, broker_records, publish, read_topic, subscribe
+from ledgerflow.streaming.store import child_names
 
 
 def _messages(spark, n):
@@ -27,6 +29,34 @@ def test_segment_is_published_once(spark):
     assert got.where(F.col("topic") == "t").count() == 10
 
 
+def test_half_moved_segment_is_invisible_until_it_is_finished(spark):
+    topic = Topic("t", new_work_dir(spark, "half-segment"))
+    publish(_messages(spark, 5), topic, segment="before")
+
+    def stop(segment, files_left):
+        if files_left == 2:
+            raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        publish(_messages(spark, 40).repartition(4), topic, segment="s", on_file_moved=stop)
+    assert len(child_names(spark, f"{topic.path}/segment=s")) == 2
+    assert read_topic(spark, topic).count() == 5
+    # The second publish must go on with the first one's files, whatever it is given.
+    publish(_messages(spark, 7), topic, segment="s")
+    assert read_topic(spark, topic).count() == 45
+    with pytest.raises(ValueError, match="name"):
+        publish(_messages(spark, 1), topic, segment="a/b")
+
+
+def test_segment_that_failed_while_it_was_written_starts_again(spark):
+    topic = Topic("t", new_work_dir(spark, "failed-segment"))
+    broken = _messages(spark, 40).repartition(4).withColumn("value", F.when(F.rand() >= 0, F.raise_error(F.lit("stopped")).cast("binary")))
+    with pytest.raises(Exception, match="stopped"):
+        publish(broken, topic, segment="s")
+    publish(_messages(spark, 7), topic, segment="s")
+    assert read_topic(spark, topic).count() == 7
+
+
 def test_old_dated_files_are_read(spark, tmp_path):
     """A file much older than the newest one is still part of the topic's stream."""
     topic = Topic("t", str(tmp_path / "topics"))

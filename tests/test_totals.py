@@ -122,3 +122,27 @@ def test_report_laws(spark, rows, width):
         krows.sort(key=lambda r: r.batch_id)
         assert [r.batch_id for r in krows] == list(range(first[k], last + 1))
         assert krows[-1].total == sums[k]
+
+
+def test_block_size_does_not_matter(spark):
+    """Amounts are exact in binary, so every order of additions gives the same totals."""
+    rows = [(b * b % 977, k, float(b % 9) - 3.5) for b in range(600) for k in ("hot", None, "")[:1 + (b % 7 == 0) * 2]]
+    sums = batch_sums(spark.createDataFrame(rows, "batch_id long, distributor_id string, value double")).checkpoint()
+
+    def found(job, block):
+        return sorted(map(tuple, job(sums, block=block).collect()), key=repr)
+
+    for job in (running_totals, carry_forward):
+        assert found(job, 1) == found(job, 7) == found(job, 10_000)
+
+
+def test_one_distributor_is_summed_in_many_tasks(spark):
+    sums = spark.range(200_000).selectExpr("id AS batch_id", "'hot' AS distributor_id", "1D AS batch_sum")
+    report = running_totals(sums, end=F.lit(199_999).cast("long"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # it would gather a table as small as this one
+    try:
+        tasks = report.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("rows"), F.max("total").alias("last")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sum(t.rows for t in tasks) == 200_000 and max(t.last for t in tasks) == 200_000
+    assert len(tasks) > 2 and max(t.rows for t in tasks) < 120_000
