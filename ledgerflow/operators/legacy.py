@@ -133,7 +133,8 @@ def delta_mismatches(numbered: DataFrame) -> DataFrame:
 
     The expected delta is recomputed from the printed totals (the key's previous line in
     the same file, or 0 on its first line), allowing for their two-decimal rounding.
-    Lines inside replayed snapshots are marked, since a replay repeats old deltas.
+    Lines inside replayed snapshots are marked, since a replay repeats old deltas. Totals that print as zero are left
+    out: the total that the delta was divided by may have been a tiny remainder of additions.
     """
     snaps = snapshots(numbered).select(
         "file_path", "snapshot_no",
@@ -142,7 +143,7 @@ def delta_mismatches(numbered: DataFrame) -> DataFrame:
     expected = _expected_delta(F.col("total"), F.col("previous_total"))
     bad = (F.isnan(F.col("delta_pct")) != F.isnan(expected)) | (
         ~F.isnan(expected) & (F.abs(F.col("delta_pct") - expected) > _tolerance(F.col("total"), F.col("previous_total"))))
-    return (prev.where(bad).select("file_path", "line_no", "rdd_id", KEY, "total", "previous_total", "delta_pct",
+    return (prev.where(bad & (F.col("total") != 0)).select("file_path", "line_no", "rdd_id", KEY, "total", "previous_total", "delta_pct",
                                    F.round(expected, 2).alias("expected_delta_pct"), "in_replay"))
 
 
@@ -154,7 +155,7 @@ def lost_snapshots(numbered: DataFrame) -> DataFrame:
     batch's sum, so the printed delta no longer explains the step (``keys_out_of_step``).
     The counter step is the second signal: 7 or 8 between adjacent batches, so a step of
     9 or more means about ``step / 7.5 - 1`` lost snapshots even when no total
-    moved. Replayed snapshots and the snapshot right after one are skipped, since a restart
+    moved. Totals that print as zero say nothing here. Replayed snapshots and the snapshot right after one are skipped, since a restart
     breaks both signals.
     """
     snaps = snapshots(numbered).withColumn(
@@ -164,8 +165,8 @@ def lost_snapshots(numbered: DataFrame) -> DataFrame:
     prev_total = with_previous_totals(complete_lines(numbered))
     implied_sum = F.col("delta_pct") / 100.0 * F.when(F.col("total") == 0, 1.0).otherwise(F.col("total"))
     step = F.col("total") - F.col("previous_total")
-    off = F.col("previous_total").isNotNull() & (F.abs(step - implied_sum) > 
-        F.lit(0.011) + (F.abs(F.col("total")) + F.abs(F.col("delta_pct"))) * 1e-4)
+    off = F.col("previous_total").isNotNull() & (F.col("total") != 0) & (
+        F.abs(step - implied_sum) > F.lit(0.011) + (F.abs(F.col("total")) + F.abs(F.col("delta_pct"))) * 1e-4)
     per_snapshot = prev_total.groupBy("file_path", "snapshot_no").agg(
         F.count_if(F.col("previous_total").isNotNull()).alias("keys_checked"),
         F.count_if(off).alias("keys_out_of_step"))

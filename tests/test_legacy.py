@@ -67,3 +67,10 @@ def test_rounding_of_a_large_refund_is_not_an_error(spark):
 def test_long_gap_is_reported(spark):
     report = _made_up(spark, ["7,a,9.00,100.00 ", "107,a,9.00,0.00 "])
     assert [(r.counter_step, r.lost_snapshots) for r in lost_snapshots(report).collect()] == [(100, 12)]
+
+
+def test_total_that_prints_as_zero_is_no_error(spark):
+    """0.1 + 0.2 - 0.3 leaves a tiny total, which its correct delta was divided by."""
+    report = _made_up(spark, ["7,a,0.10,100.00 ", "14,a,0.30,66.67 ", "21,a,0.00,-540431955284459400.00 ", "28,a,2.00,100.00 "])
+    assert delta_mismatches(report).count() == 0
+    assert lost_snapshots(report).count() == 0
