@@ -52,8 +52,7 @@ def cut_repeated_bytes(docs: DataFrame, text: str = "text", length: int = LENGTH
                 data, removed, spans = t.encode(), 0, 0
                 n = len(data)
                 if found is not None and len(found):
-                    place, suffixes = np.array([(w["place"], w["suffixes"]) for w in found], np.int64).T
-                    starts, stops = covered(place, suffixes, length)
+                    starts, stops = covered(found, length)
                     removed, spans = int((stops - starts).sum()), len(starts)
                     data = b"".join(data[a:b] for a, b in zip([0, *stops], [*starts, n]))
                 out.append((n, removed, spans, hashlib.sha256(data).hexdigest() if digest else data))

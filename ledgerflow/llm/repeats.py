@@ -30,6 +30,9 @@ from ledgerflow.session import new_work_dir
 
 SEGMENT = 1 << 20
 ROW = ["part", "row_id"]
+BATCH_ROWS, BATCH_BYTES = 1000, 4 << 20  # what a Python worker is handed at a time
+MAX_BUCKETS = 100_000  # Spark's own limit
+PLACE_BITS = 20  # a window's place and its number of starts are packed into one number
 TUPLE = "place long, suffixes int, anchor int, core long, whole long, part int, row_id long"
 NAMES = [c.split()[0] for c in TUPLE.split(", ")]
 U = np.uint64
@@ -149,18 +152,21 @@ def numbered(docs: DataFrame) -> DataFrame:
 
     Each task writes its own bucket, so nothing is shuffled here; and since later steps join small tables to this one by
     part and row, the texts are never shuffled at all. Spark may match a bucket by ``part`` alone only where a setting allows
-    it, so the table belongs to a session of its own with the caller's other settings.
+    it, and Python workers have to take texts in small batches, so the table belongs to a session of its own with the caller's
+    other settings. There are at least as many buckets as the input has parts.
     """
     spark = docs.sparkSession
     name = f"numbered_{uuid.uuid4().hex}"
     rows = docs.withColumn("row_id", F.monotonically_increasing_id()).withColumn("part", F.shiftright("row_id", 33).cast("int"))
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), docs.rdd.getNumPartitions()), MAX_BUCKETS)
     rows.write.bucketBy(buckets, "part").option("path", new_work_dir(spark, "numbered")).saveAsTable(name)
     session = spark.newSession()
     for key, value in spark.conf.getAll.items():
         if spark.conf.isModifiable(key):
             session.conf.set(key, value)
     session.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     table = session.table(name)
     spark.sql(f"DROP TABLE {name}")  # the catalog entry only: the files stay, and ``table`` reads them
     return table
@@ -230,16 +236,16 @@ def repeated_windows(table: DataFrame, text: str, units: Units, sampler: Sampler
     return found
 
 
-def covered(place: np.ndarray, suffixes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Maximal runs of units covered by the windows: their starts and ends."""
-    order = np.argsort(place, kind="stable")
-    start, stop = place[order], (place + suffixes - 1 + length)[order]
-    reach = np.maximum.accumulate(stop)
+def covered(windows: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Maximal runs of units covered by packed windows: their starts and ends."""
+    windows = np.sort(windows)
+    start, suffixes = windows >> PLACE_BITS, windows & (1 << PLACE_BITS) - 1
+    reach = np.maximum.accumulate(start + suffixes - 1 + length)
     new = np.concatenate([[True], start[1:] > reach[:-1]])
     return start[new], reach[np.concatenate([np.flatnonzero(new)[1:] - 1, [len(start) - 1]])]
 
 
 def with_windows(table: DataFrame, windows: DataFrame) -> DataFrame:
-    """``table`` with the column ``windows``: the repeated windows of each row, null if there are none."""
-    lists = windows.groupBy(*ROW).agg(F.collect_list(F.struct("place", "suffixes")).alias("windows"))
-    return table.join(lists, ROW, "left")
+    """``table`` with the column ``windows``: the repeated windows of each row, packed into numbers; null if there are none."""
+    packed = F.shiftleft("place", PLACE_BITS) + F.col("suffixes")
+    return table.join(windows.groupBy(*ROW).agg(F.collect_list(packed).alias("windows")), ROW, "left")

@@ -124,8 +124,7 @@ def cut_repeated_words(docs: DataFrame, text: str = "text", length: int = LENGTH
                 words, removed = t.encode().split(), 0
                 n = len(words)
                 if found is not None and len(found):
-                    place, suffixes = np.array([(w["place"], w["suffixes"]) for w in found], np.int64).T
-                    starts, stops = covered(place, suffixes, length)
+                    starts, stops = covered(found, length)
                     removed = int((stops - starts).sum())
                     words = [w for a, b in zip([0, *stops], [*starts, n]) for w in words[a:b]]
                 kept = b" ".join(words)

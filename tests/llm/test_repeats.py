@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from ledgerflow.llm.byte_dedup import cut_repeated_bytes
+from ledgerflow.llm.repeats import SEGMENT
 from ledgerflow.llm.substring_dedup import cut_repeated_words
 
 
@@ -60,3 +61,17 @@ def test_repeated_words(docs, length, group):
 def test_empty_tables(docs):
     assert cut_repeated_bytes(docs([])).count() == 0
     assert cut_repeated_words(docs([])).count() == 0
+
+
+def test_repeats_across_a_segment_border(docs):
+    """Very long texts are read in segments; a passage that lies on a border is found all the same."""
+    rng = random.Random(4)
+    passage = " ".join(str(rng.random()) for _ in range(60))
+    unique = " ".join(map(str, range(10**9, 10**9 + SEGMENT - 30)))
+    for job, before in ((cut_repeated_bytes, unique[:SEGMENT - 200] + "|"), (cut_repeated_words, unique + " ")):
+        found = {r.row.doc_id: r for r in job(docs([before + passage + " the end", "So: " + passage])).collect()}
+        kept = {i: bytes(r.kept).decode() if job is cut_repeated_bytes else r.kept for i, r in found.items()}
+        # The space before the passage is repeated as well where bytes are compared.
+        assert kept[0].replace(" ", "").endswith("theend") and passage[:30] not in kept[0] and len(kept[0]) == len(before) + len("the end") + (
+            job is cut_repeated_bytes)
+        assert kept[1].strip() == "So:"
