@@ -24,6 +24,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -43,6 +44,8 @@ ROUNDS = 8
 SYMBOLS = 1 << 16
 MIN_PAIRS = 64
 CACHED_WORDS = 1_000_000
+SPACE_PAIRS = ("  ", "\n\n", " \n", "\n ")
+PYTHON_SPACES = "\x1c\x1d\x1e\x1f"
 # White space that stands before the last white space of a run, or ends the text, is a token group of its own.
 SPACE_RUN = re.compile(r"(\s+(?=\s\S)|\s{2,}\Z)")
 BLOCKS = ("shard int, block int, doc_ids array<long>, sizes array<long>, n_tokens long, first int, "
@@ -53,7 +56,8 @@ class WordEncoder:
     """Encodes texts with a byte-level tokenizer, each distinct word once.
 
     The tokenizer never joins bytes across a single space or line break between other characters, so a text
-    is the sum of its words, each with the white space before it. Longer runs of white space are encoded apart.
+    is the sum of its words, each with the white space before it. Longer runs of white space are encoded apart. Texts with
+    added tokens, which cut them in other places, or with characters that only Python takes for white space are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -63,11 +67,12 @@ class WordEncoder:
         self.widths = np.zeros(self.size, np.int64)
         for token, i in vocabulary.items():
             self.widths[i] = len(token)
+        self.uncut = [*PYTHON_SPACES, *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
         self.known: dict[str, bytes] = {}
         self.heads: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
     def _head(self, part: str) -> bytes:
         """Ids of a piece without white space added before it: the first word of a part, or a run of white space."""
@@ -77,35 +82,48 @@ class WordEncoder:
             self.heads[part] = self.whole(part)
         return self.heads[part]
 
-    def _learn(self, words: set[str]) -> dict[str, bytes]:
+    def _learn(self, words: list[str]) -> dict[str, bytes]:
         """Ids of new words. Plain words are joined and encoded together, then cut by their bytes."""
-        spaced = {w: w if w[:1] == "\n" else " " + w for w in words}
-        plain = [w for w in words if w.split() == [w.removeprefix("\n")]]
-        found = {w: self.whole(spaced[w]) for w in words.difference(plain)}
-        for i in range(0, len(plain), 2000):
-            some = plain[i:i + 2000]
-            ids = np.frombuffer(self.whole("".join([spaced[w] for w in some])), "<u4")
-            ends = np.cumsum([len(spaced[w].encode()) for w in some])
-            cuts = np.searchsorted(np.cumsum(self.widths[ids]), ends) + 1
-            found |= {w: ids[a:b].tobytes() for w, a, b in zip(some, [0, *cuts[:-1]], cuts)}
+        found = {}
+        for i in range(0, len(words), 2000):
+            some = words[i:i + 2000]
+            if "".join([_spaced(w) for w in some]).split() != [w.removeprefix("\n") for w in some]:  # white space inside, or nothing
+                odd = [w for w in some if w.split() != [w.removeprefix("\n")]]
+                found |= {w: self.whole(_spaced(w)) for w in odd}
+                some = [w for w in some if w not in found]
+            spaced = [_spaced(w) for w in some]
+            ids = np.frombuffer(self.whole("".join(spaced)), "<u4")
+            ends = np.cumsum([len(w.encode()) for w in spaced])
+            cuts = (np.searchsorted(np.cumsum(self.widths[ids]), ends) + 1) * 4
+            data = ids.tobytes()
+            found.update(zip(some, map(data.__getitem__, map(slice, [0, *cuts[:-1].tolist()], cuts.tolist()))))
         return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of every text."""
+        whole = {i: self.whole(text) for i, text in enumerate(texts) if any(odd in text for odd in self.uncut)}
         rows = []
-        for text in texts:
+        for i, text in enumerate(texts):
+            if i in whole:
+                text = ""
             parts = [part.replace("\n", " \n").split(" ") if i % 2 == 0 else [part] for i, part in enumerate(_parts(text))]
             rows.append([(words, list(map(self.known.get, words[1:]))) for words in parts])
-        found = self._learn({w for parts in rows for words, ids in parts if None in ids for w, i in zip(words[1:], ids) if i is None})
+        found = self._learn(list({w for parts in rows for words, ids in parts if None in ids for w, i in zip(words[1:], ids) if i is None}))
         if len(self.known) + len(found) <= CACHED_WORDS:
             self.known.update(found)
-        return [b"".join([self._head(words[0]) + b"".join([found[w] if i is None else i for w, i in zip(words[1:], ids)]
-                                                          if None in ids else ids) for words, ids in parts]) for parts in rows]
+        cut = [b"".join([self._head(words[0]) + b"".join([found[w] if i is None else i for w, i in zip(words[1:], ids)]
+                                                         if None in ids else ids) for words, ids in parts]) for parts in rows]
+        return [whole.get(i, ids) for i, ids in enumerate(cut)]
+
+
+def _spaced(word: str) -> str:
+    """The word with the white space that stood before it."""
+    return word if word[:1] == "\n" else " " + word
 
 
 def _parts(text: str) -> list[str]:
     """The text cut around runs of white space; most texts have none, which counting shows faster than a pattern."""
-    if text.count(" ") + text.count("\n") == len(text.split()) - 1:
+    if text.count(" ") + text.count("\n") == len(text.split()) - 1 and not any(pair in text for pair in SPACE_PAIRS):
         return [text]
     return SPACE_RUN.split(text)
 

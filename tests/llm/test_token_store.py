@@ -1,6 +1,7 @@
 """Token blocks: exact round trips and equality with the tokenizer itself."""
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -37,5 +38,19 @@ def test_documents_follow_each_other(docs):
         start += len(ids)
 
 
+# Words, white space of several kinds and lengths, an added token and characters that only Python calls white space.
+PIECES = ["the", " ", "  ", "\n", "\n\n", "\t", "\r\n", "<|endoftext|>", "\x1c", "\x1f", "\x85", "\xa0", "\u2003", "\u3000", "é", "日本", "'s",
+          "12", "--", "\u200b", "\u180e", "\x00", "\x0b", "\x0c", "🙂", "İ"]
+
+
+def test_ids_of_random_texts_equal_the_library():
+    encoder = WordEncoder(VOCABULARY_FILE)
+    rng = random.Random(1)
+    for _ in range(100):
+        texts = ["".join(rng.choices(PIECES, k=rng.randint(0, 12))) for _ in range(200)]
+        for text, ids in zip(texts, encoder.encode(texts)):
+            assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_no_documents(docs):
     assert document_tokens(write_tokens(docs([]), VOCABULARY_FILE)).count() == 0
