@@ -7,7 +7,7 @@ the job, as the consumer would fail its batch. Batches are cut by the record's a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import transaction_log_line
@@ -18,6 +18,7 @@ from ledgerflow.operators.totals import batch_sums, final_totals, latest_totals,
 from ledgerflow.schema import AMOUNT, BATCH, KEY, POS, TRANSACTION_TOPIC
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.tables import read_table
+from ledgerflow.sources.topics import Topic, publish, read_topic
 
 BATCH_SECONDS = 3
 
@@ -116,6 +117,37 @@ def repeated_send_impact(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("again") > 0, F.col("again") * F.col("once"))), F.lit(0.0)).alias("repeated_amount"))
 
 
+def publish_by_distributor(records: DataFrame, topic: Topic, partitions: int = 8) -> None:
+    """Publish recorded messages again, keyed by distributor, so that each distributor's lie in one partition in order of arrival.
+
+    Send-time keys scatter them. The old partition, offset and key travel as headers; values stay as they are. An
+    undecodable value fails the job before anything is published.
+    """
+    place = {"old_partition": F.encode(F.col("partition").cast("string"), "UTF-8"),
+             "old_offset": F.encode(F.col("offset").cast("string"), "UTF-8"), "old_key": F.col("key")}
+    headers = F.array(*[F.struct(F.lit(name).alias("key"), value.alias("value")) for name, value in place.items()])
+    decoded = decode_messages(records.select("key", "value", "partition", "offset", "timestamp", headers.alias("headers"),
+                                             F.col("value").alias("bytes")))
+    ordered = decoded.repartition(partitions, KEY).sortWithinPartitions("timestamp", "partition", "offset")
+    publish(ordered.select(F.encode(KEY, "UTF-8").alias("key"), F.col("bytes").alias("value"), "headers"), topic)
+
+
+def rekey_topic_by_distributor(spark: SparkSession, folder: str, topic_name: str = "pos-transactions-by-distributor",
+                               partitions: int = 8) -> DataFrame:
+    """The transaction topic keyed by distributor: where each message was, where it is now, and its place among its distributor's."""
+    topic = Topic(topic_name, new_work_dir(spark, "rekey_topic_by_distributor"))
+    publish_by_distributor(topic_records(spark, folder), topic, partitions)
+
+    def header(name: str) -> Column:
+        return F.element_at(F.map_from_entries("headers"), F.lit(name))
+
+    position = F.row_number().over(Window.partitionBy("key").orderBy("offset")).cast("long")
+    return read_topic(spark, topic).select(
+        header("old_partition").cast("string").cast("int").alias("old_partition"),
+        header("old_offset").cast("string").cast("long").alias("old_offset"), header("old_key").alias("old_key"),
+        "key", "value", "partition", "offset", position.alias("position"))
+
+
 def format_report_text(spark: SparkSession, folder: str) -> DataFrame:
     """The 3-second report rendered as legacy text lines (two decimals, trailing space)."""
     return format_report(topic_running_totals(spark, folder))
