@@ -53,7 +53,8 @@ def distributor_statements(spark: SparkSession, folder: str) -> DataFrame:
 # Checking SQL (DuckDB).
 IMPLAUSIBLE_AMOUNTS_SQL = """
 WITH u AS (SELECT distributor_id, quantile_cont(abs(value), 0.5) AS usual_amount FROM txn_archive WHERE isfinite(value) GROUP BY 1)
-SELECT received_at, sent_at, distributor_id, pos_id, value, usual_amount FROM txn_archive LEFT JOIN u USING (distributor_id)
+SELECT received_at AT TIME ZONE 'UTC' AS received_at, sent_at AT TIME ZONE 'UTC' AS sent_at, distributor_id, pos_id, value, usual_amount
+FROM txn_archive LEFT JOIN u USING (distributor_id)
 WHERE NOT isfinite(value) OR abs(value) > 1000 * usual_amount"""
 
 DISTRIBUTOR_STATEMENTS_SQL = f"""
