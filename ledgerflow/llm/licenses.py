@@ -5,9 +5,10 @@ match at document word ``p`` and notice word ``q`` votes for the diagonal ``p -
 notice all vote for the same diagonal, and inserted or dropped words only move it a little. Votes are
 counted per diagonal, neighbouring diagonals are merged, and a merged span counts as a notice when the
 matched runs cover enough of the notice's words. Some words make another license of a notice, such as
-"NonCommercial"; a span counts only for notices that have the same ones. Fixed phrases are searched beside that.
+"NonCommercial"; a span counts only for notices that have the same ones. The words that name a license, and its version
+where the label has one, must stand in the span too. Fixed phrases are searched beside that.
 
-The notices are a constant of this module, so joining with them broadcasts a table of fixed size.
+The notices are a list, by default a constant of this module, so joining with them broadcasts a table of known size.
 
 Defined results: null and empty texts have no words and no labels; a repeated row gets the same result
 each time; an empty table gives an empty result.
@@ -35,6 +36,9 @@ TERMS = {"noncommercial": "nc", "non": "nc", "nc": "nc", "sharealike": "sa", "al
          "noderivatives": "nd", "noderivs": "nd", "derivatives": "nd", "derivs": "nd", "nd": "nd",
          "lesser": "lesser", "affero": "affero", "not": "not", "never": "not", "longer": "not"}
 
+# Words that name a license or its version. A span must hold those of its notice, since all else may be the same in another one.
+NAMES = ("apache", "2", "mit", "gnu", "general", "public", "creative", "commons", "cc", "license")
+
 # Label and wording of common notices: short statements, and the opening of longer license texts.
 NOTICES = [
     ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -76,43 +80,45 @@ def _grams(words: Column) -> Column:
 
 
 def term_places(words: Column) -> Column:
-    """The words of ``TERMS`` in a text, each with its place."""
-    found = F.transform(words, lambda w, i: F.when(w.isin(*TERMS), F.struct(i.alias("place"), w.alias("word"))))
+    """The words of ``TERMS`` and ``NAMES`` in a text, each with its place."""
+    found = F.transform(words, lambda w, i: F.when(w.isin(*TERMS, *NAMES), F.struct(i.alias("place"), w.alias("word"))))
     return F.array_compact(found)
 
 
-def _same_terms(span: Column, places: Column) -> Column:
-    """Whether the document's words in a span have the terms of the span's notice, no more and no fewer."""
-    inside = F.filter(places, lambda p: p["place"].between(span["first_word"], span["last_word"]))
+def _verified(span: Column, places: Column) -> Column:
+    """Whether a span has all names of its notice, and its terms, no more and no fewer."""
+    inside = F.transform(F.filter(places, lambda p: p["place"].between(span["first_word"], span["last_word"])), lambda p: p["word"])
     kinds = F.create_map(*[F.lit(x) for pair in TERMS.items() for x in pair])
-    return F.array_sort(F.array_distinct(F.transform(inside, lambda p: kinds[p["word"]]))) == span["terms"]
+    terms = F.array_sort(F.array_distinct(F.array_compact(F.transform(inside, lambda w: F.try_element_at(kinds, w)))))
+    return (terms == span["terms"]) & (F.size(F.array_except(span["names"], inside)) == 0)
 
 
-def notice_positions(spark: SparkSession) -> DataFrame:
-    """One row per word run of the known notices: its hash, notice, place, and the notice's length and terms."""
-    notices = [(label, re.sub(r"[^0-9a-z]+", " ", text.lower()).split()) for label, text in NOTICES]
-    rows = [(i, label, words, sorted({TERMS[w] for w in words if w in TERMS})) for i, (label, words) in enumerate(notices)]
-    table = spark.createDataFrame(rows, "notice int, label string, words array<string>, terms array<string>")
-    return table.select("notice", "label", "terms", F.size("words").alias("notice_words"),
+def notice_positions(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
+    """One row per word run of the known notices: its hash, notice, place, and the notice's length, terms and names."""
+    split = [(label, re.sub(r"[^0-9a-z]+", " ", text.lower()).split()) for label, text in notices]
+    rows = [(i, label, words, sorted({TERMS[w] for w in words if w in TERMS}), sorted({*NAMES}.intersection(words)))
+            for i, (label, words) in enumerate(split)]
+    table = spark.createDataFrame(rows, "notice int, label string, words array<string>, terms array<string>, names array<string>")
+    return table.select("notice", "label", "terms", "names", F.size("words").alias("notice_words"),
                         F.posexplode(_grams(F.col("words"))).alias("notice_pos", "gram"))
 
 
-def notice_spans(docs: DataFrame, keys: list[str], words: str = "words") -> DataFrame:
-    """Spans that may be known notices: ``keys``, label, terms, first and last word, and the covered share of the notice."""
+def notice_spans(docs: DataFrame, keys: list[str], notices: list[tuple[str, str]], words: str = "words") -> DataFrame:
+    """Spans that may be known notices: ``keys``, label, terms, names, first and last word, and the covered share of the notice."""
     grams = docs.select(*keys, F.posexplode(_grams(F.col(words))).alias("pos", "gram"))
-    votes = grams.join(F.broadcast(notice_positions(docs.sparkSession)), "gram")
-    diagonals = votes.groupBy(*keys, "notice", "label", "terms", "notice_words", (F.col("pos") - F.col("notice_pos")).alias("diagonal")).agg(
+    votes = grams.join(F.broadcast(notice_positions(docs.sparkSession, notices)), "gram")
+    diagonals = votes.groupBy(*keys, "notice", "label", "terms", "names", "notice_words", (F.col("pos") - F.col("notice_pos")).alias("diagonal")).agg(
         F.collect_set("notice_pos").alias("places"), F.min("pos").alias("first"), F.max("pos").alias("last"))
     along = Window.partitionBy(*keys, "notice").orderBy("diagonal")
     merged = diagonals.withColumn("new", (F.col("diagonal") - F.lag("diagonal").over(along) > DIAGONAL_GAP).cast("int"))
     merged = merged.withColumn("span", F.sum(F.coalesce("new", F.lit(0))).over(along))
-    spans = merged.groupBy(*keys, "notice", "label", "terms", "notice_words", "span").agg(
+    spans = merged.groupBy(*keys, "notice", "label", "terms", "names", "notice_words", "span").agg(
         F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"),
         F.min("first").alias("first_word"), (F.max("last") + GRAM - 1).alias("last_word"))
     covered = F.size(F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + GRAM - 1)))))
     return (spans.withColumn("covered", covered / F.col("notice_words"))
             .where((F.col("covered") >= MIN_COVERED) & (F.col("last_word") - F.col("first_word") < 2 * F.col("notice_words")))
-            .select(*keys, "label", "terms", "first_word", "last_word", "covered"))
+            .select(*keys, "label", "terms", "names", "first_word", "last_word", "covered"))
 
 
 def _phrase_places(spaced: Column, phrase: str) -> tuple[Column, Column, Column]:
@@ -129,13 +135,14 @@ def _phrase_places(spaced: Column, phrase: str) -> tuple[Column, Column, Column]
     return F.when(found, count).otherwise(F.lit(0).cast("long")), F.when(found, first), F.when(found, last)
 
 
-def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: its words, the fixed phrases in it, and the labels of phrases and notices."""
+def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                  notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
+    """Per document: its words, the fixed phrases in it, and the labels of phrases and ``notices`` (label and wording)."""
     keyed = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("text_hash"),
                         license_words(F.col(text)).alias("words"))
-    spans = notice_spans(keyed, ["doc_id", "text_hash"])
+    spans = notice_spans(keyed, ["doc_id", "text_hash"], notices)
     labels = spans.groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).agg(
-        F.collect_set(F.struct("label", "terms", "first_word", "last_word", "covered")).alias("spans"))
+        F.collect_set(F.struct("label", "terms", "names", "first_word", "last_word", "covered")).alias("spans"))
     spaced = keyed.select("doc_id", "text_hash", term_places(F.col("words")).alias("terms"), F.size("words").cast("long").alias("n_words"),
                           F.concat(F.lit(" "), F.array_join("words", "  "), F.lit(" ")).alias("spaced"))
     places = [_phrase_places(F.col("spaced"), phrase) for phrase in PHRASES]
@@ -144,7 +151,7 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
         F.least(*[p[1] for p in places]).alias("first_word"), F.greatest(*[p[2] for p in places]).alias("last_word"),
         F.array_compact(F.array(*[F.when(p[0] > 0, F.lit(label)) for p, label in zip(places, PHRASES.values())])).alias("base"))
     joined = base.join(labels, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left")
-    joined = joined.withColumn("spans", F.filter("spans", lambda s: _same_terms(s, F.col("terms"))))
+    joined = joined.withColumn("spans", F.filter("spans", lambda s: _verified(s, F.col("terms"))))
     own = F.coalesce(F.array_distinct("spans.label"), F.array().cast("array<string>"))
     return joined.select(
         "doc_id", "n_words", "n_base", "first_word", "last_word",

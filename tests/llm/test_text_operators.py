@@ -48,6 +48,17 @@ def test_license_labels(docs):
     assert scan_licenses(docs([])).count() == 0
 
 
+def test_notices_of_other_licenses_and_versions_get_no_label(docs):
+    texts = ["It is licensed under the Mozilla Public License, version 2.0.", "licensed under the GNU General Public License version 2 only",
+             "Licensed under the Apache License, Version 1.1", "It was released under the MIT Press imprint in 1990",
+             "This work is licensed under the Common Public License, version 3", "Licensed under the Apache Public License, Version 2.0",
+             "Licensed under the terms of the Apache License, Version 2.0", "now released, under the MIT license!"]
+    found = {r.doc_id: r.labels for r in scan_licenses(docs(texts)).collect()}
+    assert [found[i] for i in range(8)] == ["", "gpl", "", "", "", "apache-2.0", "apache-2.0", "mit"]
+    own = scan_licenses(docs(texts), notices=[("mpl", "Licensed under the Mozilla Public License")]).where("labels = 'mpl'")
+    assert [r.doc_id for r in own.collect()] == [0]
+
+
 def test_inserted_words_change_the_license(docs):
     creative = "This work is {}licensed under a Creative Commons {} 4.0 International License"
     names = {"Attribution": "cc-by", "Attribution-NonCommercial": "cc-by-nc", "Attribution-Share Alike": "cc-by-sa",
