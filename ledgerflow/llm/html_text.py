@@ -15,7 +15,7 @@ an empty result. Pages are read whole; memory is bounded by the largest page of
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from html import unescape
 from math import log1p
@@ -110,6 +110,13 @@ def read_blocks(html: str) -> list[tuple[str, float, Element]]:
     blocks, parts, linked, at = [], [], 0, 0
     here = home = Element("", "", None)
     elements = [here]
+    is_open: Counter[str] = Counter()  # elements around the current place, so that a stray closing tag costs no search
+
+    def leave(outer: Element) -> None:
+        nonlocal here
+        while here is not outer:
+            is_open[here.name] -= 1
+            here = here.parent
 
     def close() -> None:
         nonlocal parts, linked
@@ -131,18 +138,20 @@ def read_blocks(html: str) -> list[tuple[str, float, Element]]:
         elif name == "br":
             parts.append(" ")
         if tag[2]:
-            up = here
-            while up.parent and up.name != name:
-                up = up.parent
-            here = up.parent or here
+            if is_open[name]:
+                while here.name != name:
+                    leave(here.parent)
+                leave(here.parent)
         elif name not in VOID:
             if name in SELF_CLOSING:
-                up = here
+                up = outer = here
                 while up.parent and (up.name not in BLOCKS or up.name in SELF_CLOSING[name]):
                     if up.name in SELF_CLOSING[name]:
-                        here = up.parent
+                        outer = up.parent
                     up = up.parent
+                leave(outer)
             here = Element(name, tag[4] or "", here)
+            is_open[name] += 1
             elements.append(here)
         if name in BLOCKS:
             home = here

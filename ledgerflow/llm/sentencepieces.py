@@ -93,7 +93,7 @@ class Aligner:
                 starts.append(np.full(len(new), at) if width != len(new) else np.arange(at, at + width))
                 at += width
             rewritten, origins = b"".join(parts), np.concatenate([*starts, np.empty(0, np.int64)])
-        if self.prefix and rewritten:
+        if self.prefix and text:  # the model does so even if nothing of the text is left
             rewritten, origins = SPACE + rewritten, np.concatenate([np.zeros(len(SPACE), np.int64), origins])
         return rewritten, np.append(origins, len(text)).astype(np.int64)
 
@@ -124,7 +124,7 @@ def encode(docs: DataFrame, model: str, text: str = "text", digest: bool = False
 
     Adds ``ids`` and ``ends``, the byte of the original text at which each piece ends (it starts where the
     one before it ended), and ``decoded``. With ``digest`` these are reduced inside the task to ``n_tokens``,
-    ``ids_sha256`` and ``decoded_sha256``, so the pieces never leave the Python worker. Rows are handed back
+    ``ids_sha256``, ``decoded_sha256`` and ``ends_sha256`` (of the ends as little-endian 64-bit numbers), so the pieces never leave the Python worker. Rows are handed back
     ``BATCH`` at a time, which bounds the memory that their pieces take.
     """
     docs.sparkSession.sparkContext.addFile(model)
@@ -142,7 +142,8 @@ def encode(docs: DataFrame, model: str, text: str = "text", digest: bool = False
                 if digest:
                     new = {"n_tokens": pa.array([len(ids) for ids in tokens], pa.int64()),
                            "ids_sha256": pa.array([_sha256(",".join(map(str, ids))) for ids in tokens], pa.string()),
-                           "decoded_sha256": pa.array([_sha256(p) for p in plain], pa.string())}
+                           "decoded_sha256": pa.array([_sha256(p) for p in plain], pa.string()),
+                           "ends_sha256": pa.array([hashlib.sha256(e.astype("<i8").tobytes()).hexdigest() for e in ends], pa.string())}
                 else:
                     edges = pa.array(np.cumsum([0, *map(len, tokens)]), pa.int32())
                     new = {"ids": pa.ListArray.from_arrays(edges, pa.array(np.concatenate([np.array(i, np.int32) for i in tokens]))),
@@ -151,7 +152,7 @@ def encode(docs: DataFrame, model: str, text: str = "text", digest: bool = False
                 yield pa.RecordBatch.from_arrays([batch.column(0), *new.values()], ["row", *new])
 
     packed = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    added = "n_tokens long, ids_sha256 string, decoded_sha256 string" if digest else "ids array<int>, ends array<long>, decoded string"
+    added = "n_tokens long, ids_sha256 string, decoded_sha256 string, ends_sha256 string" if digest else "ids array<int>, ends array<long>, decoded string"
     return packed.mapInArrow(encoded, T.StructType([packed.schema["row"], *T.StructType.fromDDL(added).fields]))
 
 
@@ -163,4 +164,4 @@ def piece_digests(spark: SparkSession, folder: str, tokenizers: str | None = Non
     """Number of pieces of every document, with digests of its ids and of the text decoded from them."""
     model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], MODEL)
     docs = read_corpus(spark, folder).select("doc_id", "text")
-    return encode(docs, model, digest=True).select("row.doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+    return encode(docs, model, digest=True).select("row.doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ends_sha256")
