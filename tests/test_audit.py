@@ -4,10 +4,13 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.audit import implausible, statements, unmatched_refunds
 from ledgerflow.plans import audit, topic
+from ledgerflow.session import new_work_dir
+from ledgerflow.sources.topics import Topic, read_topic
 
 ROWS = "distributor_id string, at long, value double"
 
@@ -84,3 +87,16 @@ def test_topic_by_distributor(spark, tables_dir):
         assert [r.position for r in rows] == list(range(1, len(rows) + 1)) and len({r.partition for r in rows}) == 1
         arrivals = [(old[r.old_partition, r.old_offset].timestamp, r.old_partition, r.old_offset) for r in rows]
         assert arrivals == sorted(arrivals) and [r.offset for r in rows] == sorted(r.offset for r in rows)
+
+
+def test_one_distributors_partition_is_written_by_many_tasks(spark, tables_dir):
+    """However many messages a partition has, no task sorts more than a stretch of it."""
+    t = Topic("by-distributor", new_work_dir(spark, "stretches"))
+    records = topic.topic_records(spark, tables_dir)
+    topic.publish_by_distributor(records, t, partitions=1, task_rows=200)
+    found = read_topic(spark, t).select("offset", "key", F.input_file_name().alias("file"))
+    assert found.agg(F.count_distinct("file")).first()[0] > 1
+    assert found.agg(F.min("offset"), F.max("offset"), F.count_distinct("offset")).first() == (0, records.count() - 1, records.count())
+    places = topic._positions(found, block=100)
+    whole = places.withColumn("want", F.row_number().over(Window.partitionBy("key").orderBy("offset")))
+    assert whole.where("position != want").isEmpty() and whole.count() == records.count()
