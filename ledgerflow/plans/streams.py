@@ -187,17 +187,18 @@ def stream_topic_to_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_archive_running_totals(spark: SparkSession, folder: str, width_s: int = 3600,
-                                  segments: int = TOPIC_SEGMENTS) -> DataFrame:
+                                  triggers: int = TOPIC_SEGMENTS) -> DataFrame:
     """The consumer's report over the archive read as a stream, batched by arrival hour.
 
-    The archive is copied into ``segments`` files cut by arrival time and read one file per
-    trigger, as a live archive grows. Rows that arrive out of order are still placed in
-    their own batch: the report is rewritten from the earliest batch a trigger touched.
+    The archive is copied into files cut by arrival time and read in ``triggers`` steps, as a live archive grows. A trigger
+    rewrites the report's newest block, so a large archive takes more files per trigger, not more triggers. Rows that arrive
+    out of order are still placed in their own batch: the report is rewritten from the earliest batch a trigger touched.
     """
     work = new_work_dir(spark, "stream_archive_running_totals")
     archive = read_table(spark, folder, "txn_archive")
-    archive.repartitionByRange(_segments(archive, segments), "received_at").write.parquet(f"{work}/input")
-    rows = spark.readStream.schema(ARCHIVE).option("maxFilesPerTrigger", 1).parquet(f"{work}/input")
+    per_trigger = -(-_segments(archive, triggers) // triggers)
+    archive.repartitionByRange(per_trigger * triggers, "received_at").write.parquet(f"{work}/input")
+    rows = spark.readStream.schema(ARCHIVE).option("maxFilesPerTrigger", per_trigger).parquet(f"{work}/input")
     query = start_time_batched_report(spark, rows, "received_at", width_s, f"{work}/report",
                                       f"{work}/sums", f"{work}/checkpoint")
     query.awaitTermination()

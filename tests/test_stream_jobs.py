@@ -1,8 +1,11 @@
 """Streaming jobs over the smallest tables, against the same results written as SQL or as laws."""
 
+import os
+
 import pytest
 
 from ledgerflow.plans import lines, streams, topic
+from ledgerflow.plans.archive import archive_running_totals
 
 
 @pytest.mark.parametrize("job,sql", [
@@ -43,3 +46,13 @@ def test_idle_topic_keeps_the_report_going(spark, tables_dir):
         rows = report.where(f"batch_id = {batch.batch_id}").collect()
         assert len(rows) == len(totals) and all(r.total == pytest.approx(totals[r.distributor_id], nan_ok=True) for r in rows)
         assert all(r.delta_pct == 0 or r.delta_pct != r.delta_pct for r in rows)
+
+
+def test_a_large_archive_takes_more_files_per_trigger(spark, tables_dir, tmp_path, monkeypatch):
+    """Every trigger rewrites the newest block of the report, so their number must not grow with the archive."""
+    monkeypatch.setattr(streams, "SEGMENT_ROWS", 1000)
+    monkeypatch.setattr(streams, "new_work_dir", lambda *_: str(tmp_path / "work"))
+    report = streams.stream_archive_running_totals(spark, tables_dir, 3600, 2)
+    assert len([name for name in os.listdir(tmp_path / "work/checkpoint/commits") if name.isdigit()]) == 2
+    assert len(list((tmp_path / "work/input").glob("part-*.parquet"))) > 2
+    assert report.count() == archive_running_totals(spark, tables_dir).count()
