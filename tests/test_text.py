@@ -69,6 +69,18 @@ def test_scan_lines_across_splits(spark, tmp_path):
     assert (bad, total) == (0, 20000)
 
 
+def test_numbering_leaves_lines_where_they_were_read(spark, tmp_path):
+    """Moved by a shuffle, a few lines would end up in as many tasks and files as a large table's."""
+    for i in range(3):
+        (tmp_path / f"{i}.txt").write_text("".join(f"{n}\n" for n in range(1, 21)))
+    lines = scan_lines(spark, str(tmp_path)).persist()
+    try:
+        assert lines.where("line_no = cast(line AS long)").count() == 60
+        assert lines.rdd.getNumPartitions() == spark.read.text(str(tmp_path)).rdd.getNumPartitions()
+    finally:
+        lines.unpersist()
+
+
 def test_export_parts_read_in_name_order(spark):
     rows = [(b, f"k{k}", 1.0, 0.0) for b in range(30) for k in range(5)]
     report = spark.createDataFrame(rows, "batch_id long, distributor_id string, total double, delta_pct double")
