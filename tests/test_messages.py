@@ -1,5 +1,6 @@
 """The message wire format: 8-byte keys and bare Avro values, both directions."""
 
+import re
 import struct
 
 import pytest
@@ -8,8 +9,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.avro import decode_key, decode_value, encode_key, encode_value
+from ledgerflow.operators.batching import stamp_ingest_time
 from ledgerflow.operators.messages import decode_messages, encode_messages, recover_messages
 from ledgerflow.plans import topic
+from ledgerflow.streaming.producer import provenance_headers
 
 VECTORS = [
     (("dist_a", "pos_1", 5.0), "0c646973745f610a706f735f310000000000001440"),
@@ -176,3 +179,21 @@ def test_exactly_the_undecodable_messages_are_recovered(spark, tables_dir):
     place = ["topic", "partition", "offset"]
     assert found.select(place).exceptAll(bad.select(place)).count() == 0 and found.count() == bad.count() > 0
     assert {r.layout for r in found.select("layout").distinct().collect()} == {"float", "json", "lost"}
+
+
+def test_publishing_code_is_small_enough_to_be_compiled(spark, tmp_path, capsys):
+    """The JVM interprets methods of 8,000 bytes or more for ever, which makes every message several times slower."""
+    spark.createDataFrame([("f", 1, "d", "p", 1.0)], "file_path string, line_no long, distributor_id string, pos_id string, value double"
+                          ).write.parquet(str(tmp_path / "good"))
+    good = stamp_ingest_time(spark.read.parquet(str(tmp_path / "good")))
+    messages = encode_messages(good, keep=("file_path", "line_no"))
+    messages.select("key", "value", provenance_headers(), F.current_timestamp(), F.spark_partition_id()).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 7500
+
+
+def test_amount_is_not_taken_apart_for_each_byte(spark, capsys):
+    """Planning takes as long as the expression is large, once for every micro-batch."""
+    spark.range(1).select(encode_value(F.lit("d"), F.lit("p"), F.rand())).explain("extended")
+    parsed = capsys.readouterr().out.split("== Analyzed Logical Plan ==")[0]
+    assert 0 < parsed.upper().count("LOG2(") <= 10
