@@ -27,9 +27,12 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -46,6 +49,7 @@ MIN_PAIRS = 64
 CACHED_WORDS = 1_000_000
 SPACE_PAIRS = ("  ", "\n\n", " \n", "\n ")
 PYTHON_SPACES = "\x1c\x1d\x1e\x1f"
+CUT, HEAD = PYTHON_SPACES[:2]  # free to mark pieces, since texts with these characters are never cut
 # White space that stands before the last white space of a run, or ends the text, is a token group of its own.
 SPACE_RUN = re.compile(r"(\s+(?=\s\S)|\s{2,}\Z)")
 BLOCKS = ("shard int, block int, doc_ids array<long>, sizes array<long>, n_tokens long, first int, "
@@ -69,19 +73,10 @@ class WordEncoder:
             self.widths[i] = len(token)
         self.uncut = [*PYTHON_SPACES, *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
         self.known: dict[str, bytes] = {}
-        self.heads: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
-    def _head(self, part: str) -> bytes:
-        """Ids of a piece without white space added before it: the first word of a part, or a run of white space."""
-        if part not in self.heads:
-            if len(self.heads) >= CACHED_WORDS // 10:
-                self.heads.clear()
-            self.heads[part] = self.whole(part)
-        return self.heads[part]
-
     def _learn(self, words: list[str]) -> dict[str, bytes]:
         """Ids of new words. Plain words are joined and encoded together, then cut by their bytes."""
         found = {}
@@ -99,21 +94,34 @@ class WordEncoder:
             found.update(zip(some, map(data.__getitem__, map(slice, [0, *cuts[:-1].tolist()], cuts.tolist()))))
         return found
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of every text."""
-        whole = {i: self.whole(text) for i, text in enumerate(texts) if any(odd in text for odd in self.uncut)}
-        rows = []
-        for i, text in enumerate(texts):
-            if i in whole:
-                text = ""
-            parts = [part.replace("\n", " \n").split(" ") if i % 2 == 0 else [part] for i, part in enumerate(_parts(text))]
-            rows.append([(words, list(map(self.known.get, words[1:]))) for words in parts])
-        found = self._learn(list({w for parts in rows for words, ids in parts if None in ids for w, i in zip(words[1:], ids) if i is None}))
+    def _ids(self, pieces: list[str]) -> list[bytes]:
+        """Ids of distinct pieces: words with white space before them, or text after ``HEAD``, which has none."""
+        ids = list(map(self.known.get, pieces))
+        new = [piece for piece, i in zip(pieces, ids) if i is None]
+        found = self._learn([piece for piece in new if piece[:1] != HEAD])
+        found |= {piece: self.whole(piece[1:]) for piece in new if piece[:1] == HEAD}
         if len(self.known) + len(found) <= CACHED_WORDS:
             self.known.update(found)
-        cut = [b"".join([self._head(words[0]) + b"".join([found[w] if i is None else i for w, i in zip(words[1:], ids)]
-                                                         if None in ids else ids) for words, ids in parts]) for parts in rows]
-        return [whole.get(i, ids) for i, ids in enumerate(cut)]
+        return [found[piece] if i is None else i for piece, i in zip(pieces, ids)]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Little-endian 32-bit ids of every text.
+
+        Each distinct piece of the texts is looked up once; its ids are then copied to all its places together.
+        """
+        whole = {i: self.whole(text) for i, text in enumerate(texts) if any(odd in text for odd in self.uncut)}
+        marked = pa.array(["" if i in whole else _marked(text) for i, text in enumerate(texts)], pa.large_string())
+        split = pc.split_pattern(marked, CUT)
+        pieces = split.flatten().dictionary_encode()
+        known = self._ids(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        pool, starts = np.frombuffer(b"".join(known), "<u4"), np.cumsum(sizes) - sizes
+        places = pieces.indices.to_numpy()
+        counts = sizes[places]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        ids = pool[np.repeat(starts[places] - ends[:-1], counts) + np.arange(ends[-1])]
+        edges = ends[split.offsets.to_numpy()].tolist()
+        return [whole[i] if i in whole else ids[a:b].tobytes() for i, (a, b) in enumerate(pairwise(edges))]
 
 
 def _spaced(word: str) -> str:
@@ -128,6 +136,11 @@ def _parts(text: str) -> list[str]:
     return SPACE_RUN.split(text)
 
 
+def _marked(text: str) -> str:
+    """The text with ``CUT`` between its pieces, and ``HEAD`` before those that have no white space added."""
+    return CUT.join([HEAD + (part if i % 2 else part.replace("\n", " \n").replace(" ", CUT)) for i, part in enumerate(_parts(text))])
+
+
 @lru_cache(maxsize=1)
 def _encoder(path: str) -> WordEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"

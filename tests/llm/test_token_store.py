@@ -54,3 +54,20 @@ def test_ids_of_random_texts_equal_the_library():
 
 def test_no_documents(docs):
     assert document_tokens(write_tokens(docs([]), VOCABULARY_FILE)).count() == 0
+
+
+def test_each_distinct_word_is_looked_up_once():
+    class Counted(dict):
+        lookups = 0
+
+        def get(self, key, default=None):
+            self.lookups += 1
+            return super().get(key, default)
+
+    encoder = WordEncoder(VOCABULARY_FILE)
+    encoder.known = Counted()
+    texts = ["one two three\n" * 500, "one two three " * 500, "", "one"]
+    for _ in range(2):
+        for text, ids in zip(texts, encoder.encode(texts), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoder.known.lookups < 30
