Broken uploads (broken_upload_files): compare files only where another one could end

Symptom: finding cut-off files shuffled 193 MB and read back 225 MB for 11 MB of export lines.
Evidence: every line was shuffled twice by file, once for the ends and once for the beginnings of files, and a digest for each line a third time.
Fix: one small row per file, with its first line, length and totals, tells at which lengths it can match another file; only those digests are shuffled, and the lines once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 487 -> 336 s, shuffle 2.06 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.32 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 1784 -> 828 s, shuffle 12.55 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 1.92 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 484 -> 308 s, shuffle 2.06 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.32 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.schema import AMOUNT, KEY
@@ -37,22 +37,26 @@ def unmatched_refunds(transactions: DataFrame, time: str) -> DataFrame:
     return new.where("unmatched > 0").select(KEY, "refund_time", (-F.col("_size")).alias(AMOUNT), "refunds", "unmatched")
 
 
-def cut_off_files(lines: DataFrame) -> DataFrame:
+def cut_off_files(lines: DataFrame, *totals: Column) -> DataFrame:
     """Files whose lines are the first lines of a longer file, or of an equal one with a smaller path, with the longest such file.
 
-    The beginning of a file up to any line is named by a 128-bit digest that grows line by line. Among all files with the same
-    beginning one is kept, so many equal files cause no pairs.
+    The beginning of a file up to any line is named by a 128-bit digest that grows line by line. Only files with the same first line
+    can belong together. So a file is compared at its end and at lengths between those of the shortest and the next shorter file
+    with its first line, and few digests are shuffled. ``totals`` are aggregates over all lines of a file, added to each file found.
     """
+    lines = lines.where(F.col("file_path").isNotNull())
+    text = F.xxhash64("line")
+    first = F.coalesce(F.min(F.when(F.col("line_no").isNull(), text)), F.min_by(text, "line_no"))
+    files = lines.groupBy("file_path").agg(F.count("*").alias("lines"), *totals, first.alias("_first"))
+    alike = Window.partitionBy("_first").orderBy("lines")
+    lengths = files.withColumns({"_shortest": F.first("lines").over(alike), "_shorter": F.lag("lines").over(alike)})
     order = Window.partitionBy("file_path").orderBy("line_no")
     numbered = lines.select("file_path", "line_no", "line", F.row_number().over(order).alias("_n"))
     digest = [F.bit_xor(F.xxhash64(*c)).over(order).alias(n) for n, c in (("_a", ("_n", "line")), ("_b", ("line", "_n")))]
-    whole = Window.partitionBy("file_path")
-    beginnings = numbered.select("file_path", "_n", *digest, F.count("*").over(whole).alias("lines"))
-    same = ["_n", "_a", "_b"]
-    longest = beginnings.groupBy(*same).agg(F.min(F.struct(-F.col("lines"), F.col("file_path").alias("path"))).alias("_best"))
-    ends = beginnings.where(F.col("_n") == F.col("lines"))
-    return ends.join(longest, same).where(F.col("_best.path") != F.col("file_path")).select(
-        "file_path", F.col("_best.path").alias("complete_path"), "lines")
+    compared = numbered.select("file_path", "_n", *digest).join(lengths, "file_path").where("_n = lines OR _n BETWEEN _shortest AND _shorter")
+    longest = F.min(F.struct(-F.col("lines"), F.col("file_path").alias("path"))).over(Window.partitionBy("_n", "_a", "_b"))
+    return compared.withColumn("_best", longest).where("_n = lines AND _best.path != file_path").select(
+        "file_path", F.col("_best.path").alias("complete_path"), *files.drop("file_path", "_first").columns)
 
 
 def statements(transactions: DataFrame) -> DataFrame:

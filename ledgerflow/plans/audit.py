@@ -28,9 +28,8 @@ def refunds_without_sale(spark: SparkSession, folder: str) -> DataFrame:
 
 def broken_uploads(lines: DataFrame) -> DataFrame:
     """Export files that are the beginning of another one, left by uploads that broke off, and what they count twice."""
-    amounts = validate_lines(lines).groupBy("file_path").agg(
-        F.count_if(F.col("error").isNull()).alias("good_lines"), F.coalesce(F.sum(AMOUNT), F.lit(0.0)).alias("double_amount"))
-    return cut_off_files(lines).join(amounts, "file_path")
+    return cut_off_files(validate_lines(lines), F.count_if(F.col("error").isNull()).alias("good_lines"),
+                         F.coalesce(F.sum(AMOUNT), F.lit(0.0)).alias("double_amount"))
 
 
 def _month(seconds: Column) -> Column:

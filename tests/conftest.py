@@ -1,4 +1,5 @@
 import os
+import re
 
 import duckdb
 import pytest
@@ -33,3 +34,14 @@ def duck(tables_dir):
         if f.endswith(".parquet"):
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM '{tables_dir}/{f}'")
     return con
+
+
+@pytest.fixture(scope="session")
+def shuffled_rows(spark):
+    """Function that runs a table's plan and returns the rows that each of its shuffles passed on, to three digits."""
+    def run(table):
+        table.collect()
+        plan = spark._jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), "formatted")
+        final = plan.partition("== Initial Plan ==")[0]
+        return [round(float(rows)) for rows in re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", final)]
+    return run

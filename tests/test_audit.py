@@ -64,6 +64,31 @@ def test_broken_uploads(spark):
         ("/a", "/b", 3, 2, "3.0"), ("/b.part", "/b", 2, 1, "1.0"), ("/d", "/c", 2, 2, "nan")]
 
 
+LINES = "file_path string, line_no long, line string"
+
+
+def test_broken_uploads_match_pairwise_comparison(spark):
+    # Made-up files of few different lines, one of them null, so that many begin like others; line numbers start anywhere, even at null.
+    rng = random.Random(4)
+    files = {f"/{i:02}": [rng.choice(["a,p,1", "a,p", None]) for _ in range(rng.randint(1, 7))] for i in range(60)}
+    rows = [(f, rng.choice([None, 0]) if i == 0 else 3 * i, t) for f, text in files.items() for i, t in enumerate(text)]
+    rng.shuffle(rows)
+    expected = []
+    for name, text in files.items():
+        best = min((-len(t), f) for f, t in files.items() if t[:len(text)] == text)[1]
+        if best != name:
+            expected.append((name, best, len(text), text.count("a,p,1"), float(text.count("a,p,1"))))
+    found = audit.broken_uploads(spark.createDataFrame(rows + [(None, 1, "a,p,1")], LINES))
+    assert found.columns == ["file_path", "complete_path", "lines", "good_lines", "double_amount"]
+    assert len(expected) > 20 and sorted(map(tuple, found.collect())) == expected
+    assert audit.broken_uploads(spark.createDataFrame([], LINES)).count() == 0
+
+
+def test_files_unlike_any_other_shuffle_their_lines_once(spark, shuffled_rows):
+    rows = [(f"/{f}", i, f"d{f},p,{i}") for f in range(10) for i in range(300)]
+    assert sum(shuffled_rows(audit.broken_uploads(spark.createDataFrame(rows, LINES)))) < 1.1 * len(rows)
+
+
 def test_statements_follow_each_other(spark):
     rows = [("a", None, 5.0), ("a", "2026-01-01", -2.0), ("a", "2026-01-01", 1.0), ("a", "2026-03-01", float("nan")), ("b", "2026-03-01", 0.0)]
     table = spark.createDataFrame(rows, "distributor_id string, month string, value double").withColumn("month", F.col("month").cast("date"))
