Refunds without a sale (refunds_without_sale): shuffle transactions once

Symptom: finding refunds without a sale shuffled 227 MB for 71 MB of archived transactions.
Evidence: transactions were grouped by distributor, amount and time first, which combined almost none of them, and then shuffled again by distributor and amount for the running sums.
Fix: the running sums are taken over the transactions themselves; those of the same time share them, so no grouping comes before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1100 -> 375 s, shuffle 2.34 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 35 -> 17 s, peak JVM execution memory of a task 503 -> 336 MB; at 6 GB of input CPU 3095 -> 1457 s, shuffle 14.09 -> 6.71 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 3.92 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 671 -> 336 MB; with hot keys, at 1 GB of input CPU 574 -> 362 s, shuffle 2.27 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 503 -> 369 MB.

@@ -25,15 +25,17 @@ def unmatched_refunds(transactions: DataFrame, time: str) -> DataFrame:
     """Refunds for which no earlier sale of the same amount is left to take back, per distributor, time and amount.
 
     Whatever sale each refund takes, the number of refunds left over up to some moment is the most by which refunds have ever
-    outnumbered sales until then. So a running sum and a running maximum find them without pairing any rows.
+    outnumbered sales until then. So a running sum and a running maximum find them without pairing any rows. Rows of the same time
+    share the same sums, so only the first of them differs from the row before it and stands for all.
     """
     value = F.col(AMOUNT)
-    moves = transactions.where(~F.isnan(value) & (value != 0)).groupBy(KEY, F.abs(value).alias("_size"), F.col(time).alias("refund_time")).agg(
-        F.count_if(value < 0).alias("refunds"), F.count_if(value > 0).alias("_sales"))
+    moves = transactions.where(~F.isnan(value) & (value != 0)).select(
+        KEY, F.abs(value).alias("_size"), F.col(time).alias("refund_time"), (value < 0).cast("int").alias("_refund"))
     so_far = Window.partitionBy(KEY, "_size").orderBy("refund_time")
-    ahead = moves.withColumn("_ahead", F.sum(F.col("refunds") - F.col("_sales")).over(so_far))
+    ahead = moves.withColumns({"_refunds": F.sum("_refund").over(so_far), "_ahead": F.sum(2 * F.col("_refund") - 1).over(so_far)})
     worst = ahead.withColumn("_worst", F.greatest(F.max("_ahead").over(so_far), F.lit(0)))
-    new = worst.withColumn("unmatched", F.col("_worst") - F.lag("_worst", 1, 0).over(so_far))
+    new = worst.withColumns({"refunds": F.col("_refunds") - F.lag("_refunds", 1, 0).over(so_far),
+                             "unmatched": F.col("_worst") - F.lag("_worst", 1, 0).over(so_far)})
     return new.where("unmatched > 0").select(KEY, "refund_time", (-F.col("_size")).alias(AMOUNT), "refunds", "unmatched")
 
 

@@ -53,6 +53,18 @@ def test_refunds_take_back_earlier_sales(spark):
     assert sorted(map(tuple, found)) == sorted((*k, *v) for k, v in expected.items() if v[1])
 
 
+def test_repeated_refunds_without_time_or_distributor(spark):
+    rows = [(None, None, -5.0), (None, None, -5.0), (None, None, 5.0), (None, 1, -5.0), (None, 2, 5.0), ("a", 1, -5.0), ("a", 1, -5.0), ("a", 1, None)]
+    found = unmatched_refunds(spark.createDataFrame(rows, ROWS), "at").collect()
+    assert _plain(found) == _plain([(None, None, -5.0, 2, 1), (None, 1, -5.0, 1, 1), ("a", 1, -5.0, 2, 2)])
+    assert unmatched_refunds(spark.createDataFrame([], ROWS), "at").count() == 0
+
+
+def test_refunds_are_shuffled_once(spark, shuffled_rows):
+    rows = [(f"d{i % 7}", i, 5.0 - 10 * (i % 3 == 0)) for i in range(900)]
+    assert shuffled_rows(unmatched_refunds(spark.createDataFrame(rows, ROWS), "at")) == [900]
+
+
 def test_broken_uploads(spark):
     # Made-up files: a whole one, its beginning, two equal ones, and one that differs in white space.
     files = {"/b": ["a,p,1", "a,p", "a,p,2", "a,p,3"], "/b.part": ["a,p,1", "a,p"], "/a": ["a,p,1", "a,p", "a,p,2"],
