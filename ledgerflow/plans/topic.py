Repeated sends (repeated_send_impact): shuffle only keys and values

Symptom: counting repeated sends shuffled 86 MB for 31 MB of topic records.
Evidence: each message was shuffled with its distributor, amount and sums besides its key and value bytes, although few messages have a repeat.
Fix: distributors are summed where the messages are read; only keys and values are shuffled to find repeats, and only sends with repeats are decoded again.
Effect: at 1 GB of input CPU 306 -> 285 s, shuffle 0.87 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.44 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 901 -> 841 s, shuffle 5.27 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 2.64 GB, longest task 47 -> 20 s, peak JVM execution memory of a task 772 -> 537 MB; with hot keys, at 1 GB of input CPU 301 -> 270 s, shuffle 0.87 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.44 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -109,15 +109,17 @@ def repeated_send_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How far repeated sends inflate each distributor's total.
 
     Messages carry no transaction id, so every copy counts. Messages with the same key and value bytes are one send
-    and its repeats; without a key a message is never a repeat. Copies are counted before distributors are summed.
+    and its repeats; without a key a message is never a repeat. Only keys and values are shuffled to find sends with
+    repeats. These few are decoded again, and join the messages as rows that tell how often they came ``again``.
     """
-    records = topic_records(spark, folder).select("key", "value", "partition", "offset", F.struct("key", "value").alias("send"))
-    sends = decode_messages(records).groupBy(KEY, "send").agg(
-        F.count(F.lit(1)).alias("copies"), F.sum(AMOUNT).alias("amount"), F.any_value(AMOUNT).alias("once"))
-    again = F.when(F.col("send.key").isNotNull(), F.col("copies") - 1).otherwise(F.lit(0).cast("long"))
-    return sends.withColumn("again", again).groupBy(KEY).agg(
-        F.sum("copies").alias("messages"), F.sum("amount").alias("total"), F.sum("again").alias("repeats"),
-        F.coalesce(F.sum(F.when(F.col("again") > 0, F.col("again") * F.col("once"))), F.lit(0.0)).alias("repeated_amount"))
+    records = topic_records(spark, folder).select("key", "value", "partition", "offset")
+    repeated = records.where(F.col("key").isNotNull()).groupBy("key", "value").agg((F.count("*") - 1).alias("again")).where("again > 0")
+    messages = decode_messages(records).select(KEY, AMOUNT, F.lit(0).alias("again"))
+    rows = messages.unionByName(decode_messages(repeated, strict=False).select(KEY, AMOUNT, "again"))
+    more = F.col("again") > 0
+    return rows.groupBy(KEY).agg(
+        F.count_if(~more).alias("messages"), F.sum(F.when(~more, F.col(AMOUNT))).alias("total"), F.sum("again").alias("repeats"),
+        F.coalesce(F.sum(F.when(more, F.col("again") * F.col(AMOUNT))), F.lit(0.0)).alias("repeated_amount"))
 
 
 def publish_by_distributor(records: DataFrame, topic: Topic, partitions: int = 8, task_rows: int = TASK_ROWS) -> None:

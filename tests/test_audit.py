@@ -1,6 +1,7 @@
 """Odd amounts, refunds without a sale, broken uploads, statements and the topic by distributor."""
 
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.audit import implausible, statements, unmatched_refunds
+from ledgerflow.operators.messages import encode_messages
 from ledgerflow.plans import audit, topic
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.topics import Topic, read_topic
@@ -109,6 +111,24 @@ def test_statements_follow_each_other(spark):
                      ("a", "2026-03-01", "4.0", "nan", "0.0", "1", "nan"), ("b", "2026-03-01", "0.0", "0.0", "0.0", "1", "0.0")]
 
 
+def test_only_keys_and_values_are_shuffled_to_find_repeated_sends(spark, tmp_path):
+    # Made-up messages: repeats of finite and endless amounts, equal ones without a key, and a repeated one that can't be decoded.
+    inf = float("inf")
+    sent = [(1, "a", 2.5)] * 3 + [(2, "a", 2.5), (None, "a", 1.0), (None, "a", 1.0), (1, "b", inf), (1, "b", inf), (1, "c", float("nan")), (3, "c", 1.0), (3, "c", 1.0)]
+    rows = spark.createDataFrame([(*r, "p", i) for i, r in enumerate(sent)], "epoch_s long, distributor_id string, value double, pos_id string, offset long")
+    records = encode_messages(rows, keep=("offset",)).withColumns({"topic": F.lit("pos-transactions"), "partition": F.lit(4)})
+    records.write.parquet(f"{tmp_path}/good/topic_records.parquet")
+    found = topic.repeated_send_impact(spark, f"{tmp_path}/good")
+    assert _plain(found.collect()) == _plain([("a", 6, 12.0, 2, 5.0), ("b", 2, inf, 1, inf), ("c", 3, float("nan"), 1, 1.0)])
+    plan = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "formatted")
+    sends, sums = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)[:2]
+    assert re.fullmatch(r"key#\d+, value#\d+, count#\d+L", sends) and "distributor_id#" in sums
+    bad = records.where("offset < 2").withColumns({"value": F.lit(b"?"), "offset": F.lit(77).cast("long")})
+    records.unionByName(bad).write.parquet(f"{tmp_path}/bad/topic_records.parquet")
+    with pytest.raises(Exception, match="undecodable message partition=4 offset=77"):
+        topic.repeated_send_impact(spark, f"{tmp_path}/bad").collect()
+
+
 def test_topic_by_distributor(spark, tables_dir):
     found = topic.rekey_topic_by_distributor(spark, tables_dir).collect()
     old = {(r.partition, r.offset): r for r in topic.topic_records(spark, tables_dir).collect()}
